@@ -40,9 +40,12 @@ def feed_scan(spark: SparkSession, data_dir: str, feed: str = "rating_feed") ->
     return scan_feed(getattr(Tables(spark, data_dir), feed))
 
 
-def feed_scan_report(spark: SparkSession, data_dir: str, feed: str = "rating_feed") -> DataFrame:
-    """Document counts of one feed: all, unparsable, yielding no record."""
-    return feed_scan_stats(getattr(Tables(spark, data_dir), feed))
+def feed_document_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed: documents delivered, unparsable, parsable but yielding no
+    record, and records yielded."""
+    t = Tables(spark, data_dir)
+    return (feed_scan_stats(t.rating_feed).select(F.lit("rating_feed").alias("feed"), "*")
+            .unionByName(feed_scan_stats(t.esg_feed).select(F.lit("esg_feed").alias("feed"), "*")))
 
 
 def resolve_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,9 +104,7 @@ def curate_rated_esg(spark: SparkSession, data_dir: str, strict: bool = False) -
     path = _out(spark, "curate_rated_esg")
     sinks.write_parquet(curated, f"{path}/curated",
                         order=["OrganizationNumber", F.coalesce(F.col("To"), F.lit(""))])
-    sinks.write_json_lines(feed_scan_stats(d.tables.rating_feed).withColumn("feed", F.lit("rating_feed"))
-                           .unionByName(feed_scan_stats(d.tables.esg_feed).withColumn("feed", F.lit("esg_feed"))),
-                           f"{path}/document_counts")
+    sinks.write_json_lines(feed_document_counts(spark, data_dir), f"{path}/document_counts")
     sinks.write_json_lines(curation_funnel_of(d, strict), f"{path}/curation_funnel")
     return spark.read.parquet(f"{path}/curated")
 
