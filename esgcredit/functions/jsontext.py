@@ -86,7 +86,10 @@ def with_fields(df: DataFrame, keys: Iterable[str], record: str = "rec") -> Data
         s = _slot(k)
         cols.append(F.col("_kt")[i]["t"].alias(f"_t_{s}"))
         cols.append(F.col("_kt")[i]["b"].alias(f"_b_{s}"))
-    return staged.select(*base, *cols)
+    # ``inline`` of a one-element array is an optimisation barrier: filters
+    # on the extracted fields (say, "has an issuer") stay above it instead of
+    # being pushed below with the whole extraction inlined a second time.
+    return staged.select(F.inline(F.array(F.struct(*base, *cols))))
 
 
 def drop_fields(df: DataFrame) -> DataFrame:

@@ -50,9 +50,12 @@ def feed_records(feed: DataFrame) -> DataFrame:
     """One row per record: file_name, pos, item, received_at, rec (variant),
     record (JSON text; the document verbatim when it is the record)."""
     parsed = parse_documents(feed)
+    # The outer form keeps Spark from inferring a "has records" filter and
+    # pushing the whole parse below the input's repartition (it would then
+    # run twice, the first time in the scan's few tasks).
     exploded = parsed.select(
         "file_name", "pos", "received_at", "body", "body_is_record",
-        F.posexplode("records").alias("item", "rec"))
+        F.posexplode_outer("records").alias("item", "rec")).where(F.col("item").isNotNull())
     return exploded.select(
         "file_name", "pos", F.col("item").cast("int").alias("item"), "received_at", "rec",
         F.when(F.col("body_is_record"), F.col("body")).otherwise(F.to_json("rec")).alias("record"))
