@@ -99,9 +99,9 @@ def curate_rated_esg(spark: SparkSession, data_dir: str, strict: bool = False) -
     Writes the curated table sorted by issuer then ``To`` text, the document
     counts of both feeds and the curation funnel.
     """
-    d = CreditData(spark, data_dir)
-    curated = C.curated_rows(d.esg_records, d.rating_records, strict=strict)
     path = _out(spark, "curate_rated_esg")
+    d = CreditData(spark, data_dir).with_stored(path, "rating_records", "esg_records")
+    curated = C.curated_rows(d.esg_records, d.rating_records, strict=strict)
     sinks.write_parquet(curated, f"{path}/curated",
                         order=["OrganizationNumber", F.coalesce(F.col("To"), F.lit(""))])
     sinks.write_json_lines(feed_document_counts(spark, data_dir), f"{path}/document_counts")
@@ -118,7 +118,9 @@ def curate_rated_esg_per_issuer(spark: SparkSession, data_dir: str, strict: bool
 
 
 def curation_funnel(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    return curation_funnel_of(CreditData(spark, data_dir), strict)
+    """Counts through curation; the records are parsed once for all six."""
+    d = CreditData(spark, data_dir).with_stored(_out(spark, "curation_funnel"), "rating_records", "esg_records")
+    return curation_funnel_of(d, strict)
 
 
 def approx_issuer_counts(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
@@ -184,8 +186,8 @@ def build_labelled_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validated issuer-year panel.  Writes the panel (sorted, with the
     feature dictionary as column metadata), the quarantine of gate failures
     and the diagnostics: quality funnel, class balance, reject examples."""
-    d = CreditData(spark, data_dir)
     path = _out(spark, "build_labelled_panel")
+    d = CreditData(spark, data_dir).with_stored(path, "curated")
     sinks.write_parquet(P.annotate_panel(d.panel), f"{path}/panel", order=["organization_number", "period_year"])
     gated = P.gated_rows(d.curated)
     sinks.write_parquet(gated.where(~F.col("passed")).drop("passed"), f"{path}/quarantine")
@@ -197,7 +199,9 @@ def build_labelled_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    d = CreditData(spark, data_dir)
+    """Counts through panel building.  The curated rows feed all four
+    counts, so they are written once and the counts read the copy."""
+    d = CreditData(spark, data_dir).with_stored(_out(spark, "quality_funnel"), "curated")
     return Q.quality_funnel(d.curated, P.gated_rows(d.curated), d.labelled, d.panel)
 
 
@@ -284,8 +288,12 @@ def feature_views(spark: SparkSession, data_dir: str, feature_set: str = "financ
 
 def profile_modelling_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data-quality report of the modelling table, one JSON document per
-    section, written and returned as (section, report) rows."""
-    table = modelling_table(spark, data_dir)
+    section, written and returned as (section, report) rows.
+
+    The six sections all scan the modelling table, so it is written once
+    and every section reads the copy instead of re-running the feeds."""
+    path = _out(spark, "profile_modelling_dataset")
+    table = CreditData(spark, data_dir).stored_modelling_table(f"{path}/modelling_table")
     sections = {
         "dataset_profile": Q.dataset_profile(table),
         "class_distribution": Q.class_balance(table),
@@ -299,7 +307,6 @@ def profile_modelling_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     report = parts[0]
     for p in parts[1:]:
         report = report.unionByName(p)
-    path = _out(spark, "profile_modelling_dataset")
     sinks.write_json_lines(report, f"{path}/report")
     return spark.read.json(f"{path}/report", schema="section string, report string")
 

@@ -21,25 +21,56 @@ from esgcredit.sources.tables import Tables
 
 
 class CreditData:
-    def __init__(self, spark: SparkSession, data_dir: str):
+    """Stages of the plan over the tables in ``data_dir``.
+
+    ``stored`` maps stage names (``rating_records``, ``esg_records``,
+    ``curated``) to frames already written and read back; later stages then
+    start from those instead of the input tables.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, stored: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self.tables = Tables(spark, data_dir)
+        self._stored = stored or {}
+
+    def _stage(self, name: str, build) -> DataFrame:
+        given = self._stored.get(name)
+        return build() if given is None else given
+
+    def with_stored(self, path: str, *names: str) -> CreditData:
+        """The same plan with the named stages computed once and written
+        under ``path``.
+
+        For jobs whose branches each read a stage (counts at several steps,
+        several outputs): every branch then scans the written copy instead of
+        parsing the JSON documents again.  Stored records drop the record
+        text and keep the parsed value.
+        """
+        stored = dict(self._stored)
+        for name in names:
+            df = getattr(self, name)
+            if name.endswith("_records"):
+                df = df.drop("record")
+            df.write.mode("overwrite").parquet(f"{path}/{name}")
+            stored[name] = self.spark.read.parquet(f"{path}/{name}")
+        return CreditData(self.spark, self.data_dir, stored)
 
     # -- feeds ------------------------------------------------------------
     @cached_property
     def rating_records(self) -> DataFrame:
-        return feed_records(self.tables.rating_feed)
+        return self._stage("rating_records", lambda: feed_records(self.tables.rating_feed))
 
     @cached_property
     def esg_records(self) -> DataFrame:
-        return feed_records(self.tables.esg_feed)
+        return self._stage("esg_records", lambda: feed_records(self.tables.esg_feed))
 
     # -- curation ---------------------------------------------------------
     @cached_property
     def curated(self) -> DataFrame:
         """Lenient curated rows with their arrival columns."""
-        return C.curated_rows(self.esg_records, self.rating_records, strict=False, keep_arrival=True)
+        return self._stage("curated", lambda: C.curated_rows(self.esg_records, self.rating_records,
+                                                             strict=False, keep_arrival=True))
 
     @cached_property
     def curated_unfiltered(self) -> DataFrame:

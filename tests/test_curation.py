@@ -80,3 +80,33 @@ def test_labelled_panel(spark, data):
 def test_panel_has_unique_keys(spark, sf01):
     panel = D.build_labelled_panel(spark, sf01)
     assert panel.count() == panel.select("organization_number", "period_year").distinct().count()
+
+
+def test_curation_funnel(spark, data):
+    base, rating, esg = data
+    got = D.curation_funnel(spark, base).collect()[0].asDict()
+    rated = {h["organization_number"] for h in B.harmonized(rating)}
+    esg_orgs = [B.issuer(rec) for *_, rec in esg]
+    want = {"ratings_rows_raw": len(rating), "esg_rows_raw": len(esg), "rated_orgs": len(rated),
+            "rated_orgs_with_esg": len(rated & {o for o in esg_orgs if o is not None}),
+            "matched_rows_before_target_filter": sum(o in rated for o in esg_orgs if o is not None),
+            "final_rows": len(B.curated(esg, rating))}
+    assert got == want
+
+
+def test_quality_funnel(spark, data):
+    base, rating, esg = data
+    got = D.quality_funnel(spark, base).collect()[0].asDict()
+    rows = B.curated(esg, rating)
+    labelled = Counter()
+    for row in rows:
+        year = B.year_of([row["To"], row["From"]])
+        if not B.gate(row) and B.CLASS.get(B.whole(row["siI_RatingNormalized"])) is not None:
+            labelled[(row["OrganizationNumber"], year)] += 1
+    with_target = sum(bool(B.strip(r["siI_RatingNormalized"])) for r in rows)
+    want = {"rows_input": len(rows), "rows_with_non_null_target": with_target,
+            "target_share": with_target / len(rows) if rows else 0.0,
+            "rows_after_required_fields": sum(not B.gate(r) for r in rows),
+            "duplicate_issuer_year_keys": sum(n - 1 for n in labelled.values()),
+            "rows_after_dedup": len(B.panel(esg, rating))}
+    assert got == pytest.approx(want)
