@@ -89,12 +89,14 @@ def duplicate_keys(labelled: DataFrame) -> DataFrame:
 def dataset_profile(table: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
     """Shape, missing required columns, duplicate keys and year range."""
     missing = [c for c in required if c not in table.columns]
-    base = table.agg(F.count(F.lit(1)).alias("n_rows"),
-                     F.min("period_year").alias("min_year"), F.max("period_year").alias("max_year"),
-                     F.sort_array(F.collect_set("period_year")).alias("years"))
-    dups = (table.groupBy("organization_number", "period_year").agg(F.count(F.lit(1)).alias("n"))
-            .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows")))
-    return _combine(base, dups).select(
+    # One pass: rows per issuer-year key (partially aggregated), then the
+    # shape, duplicates and years over the keys.
+    keys = table.groupBy("organization_number", "period_year").agg(F.count(F.lit(1)).alias("n"))
+    base = keys.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_rows"),
+                    F.min("period_year").alias("min_year"), F.max("period_year").alias("max_year"),
+                    F.sort_array(F.collect_set("period_year")).alias("years"),
+                    F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows"))
+    return base.select(
         "n_rows", F.lit(len(table.columns)).alias("n_columns"),
         F.array(*[F.lit(c) for c in missing]).cast("array<string>").alias("missing_required"),
         "duplicate_rows", (F.col("duplicate_rows") == 0).alias("duplicate_check_passed"),
@@ -126,9 +128,16 @@ def enrichment_coverage(table: DataFrame, prefix: str = "yf_") -> DataFrame:
     any_val = F.lit(False)
     for c in cols:
         any_val = any_val | _present(c, types[c])
-    counts = table.agg(F.count_if(any_val).alias("rows_with_any_yf"),
-                       F.count_if(~any_val).alias("rows_without_yf"))
-    return _combine(column_rates(table, cols), counts)
+    if not cols:
+        counts = table.agg(F.count_if(any_val).alias("rows_with_any_yf"),
+                           F.count_if(~any_val).alias("rows_without_yf"))
+        return _combine(column_rates(table, cols), counts)
+    # Rates and counts in one aggregate, then one row per column.
+    n = F.count(F.lit(1))
+    wide = table.agg(*[(F.count_if(_present(c, types[c])) / n).alias(c) for c in cols],
+                     F.count_if(any_val).alias("rows_with_any_yf"), F.count_if(~any_val).alias("rows_without_yf"))
+    return (wide.unpivot(["rows_with_any_yf", "rows_without_yf"], cols, "column_name", "non_null_rate")
+            .select("column_name", "non_null_rate", "rows_with_any_yf", "rows_without_yf"))
 
 
 def ratio_coverage_by_class(table: DataFrame, prefix: str = "yf_") -> DataFrame:

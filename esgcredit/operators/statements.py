@@ -128,6 +128,21 @@ def build_ratio_table(panel: DataFrame, ticker_map: DataFrame, lines: DataFrame)
             .select("organization_number", "period_year", "issuer_name", "yahoo_ticker", *RATIO_COLUMNS))
 
 
+def enrich_with_ratios(panel: DataFrame, ticker_map: DataFrame, lines: DataFrame) -> DataFrame:
+    """The panel with its issuer's ticker and that ticker's ratios for the
+    row's year, in one pass over the panel.
+
+    Equal to ``enrich_panel(panel, build_ratio_table(panel, ...))`` because
+    the panel's issuer-year keys are unique and the map keeps one ticker per
+    issuer; the panel plan is then evaluated once instead of twice.
+    """
+    ratios = financial_ratios(lines).withColumnRenamed("ticker", "yahoo_ticker")
+    links = map_winners(ticker_map).drop("issuer_name")
+    return (panel.join(links, "organization_number", "left")
+            .join(ratios, ["yahoo_ticker", "period_year"], "left")
+            .select(*panel.columns, "yahoo_ticker", *RATIO_COLUMNS))
+
+
 def enrich_panel(panel: DataFrame, ratio_table: DataFrame) -> DataFrame:
     """Left join of the ratio table onto the panel; the row count is unchanged."""
     return panel.join(ratio_table.drop("issuer_name"), ["organization_number", "period_year"], "left") \

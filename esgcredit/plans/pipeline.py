@@ -92,7 +92,7 @@ class CreditData:
 
     @cached_property
     def modelling_table(self) -> DataFrame:
-        return S.enrich_panel(self.panel, self.ratio_table)
+        return S.enrich_with_ratios(self.panel, self.tables.ticker_map, self.tables.statement_lines)
 
     def stored_modelling_table(self, path: str) -> DataFrame:
         """Validate and write the modelling table once, then read it back.
