@@ -72,6 +72,8 @@ def with_fields(df: DataFrame, keys: Iterable[str], record: str = "rec") -> Data
     the same size however many keys are read.
     """
     keys = list(dict.fromkeys(keys))
+    if all(f"_t_{_slot(k)}" in df.columns and f"_b_{_slot(k)}" in df.columns for k in keys):
+        return df  # already extracted, e.g. a stored stage
     base = [c for c in df.columns]
     as_map = F.try_variant_get(F.col(record), "$", "map<string,variant>")
     values = F.transform(F.array(*[F.lit(k) for k in keys]),

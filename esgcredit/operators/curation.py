@@ -35,14 +35,19 @@ def issuer_key() -> Column:
     return J.first_present_stripped(ISSUER_KEYS)
 
 
+def _record_columns(records: DataFrame) -> list[str]:
+    """Identity, arrival and parsed value, plus fields extracted earlier."""
+    return [*RECORD_ID, "received_at", "rec", *[c for c in records.columns if c.startswith(("_t_", "_b_"))]]
+
+
 def rating_fields(rating_records: DataFrame) -> DataFrame:
     """Rating records with every field the jobs read extracted once."""
-    return J.with_fields(rating_records.select(*RECORD_ID, "received_at", "rec"), RATING_KEYS)
+    return J.with_fields(rating_records.select(*_record_columns(rating_records)), RATING_KEYS)
 
 
 def esg_fields(esg_records: DataFrame) -> DataFrame:
     """ESG records with every field the jobs read extracted once."""
-    return J.with_fields(esg_records.select(*RECORD_ID, "received_at", "rec"), ESG_KEYS)
+    return J.with_fields(esg_records.select(*_record_columns(esg_records)), ESG_KEYS)
 
 
 def _arrival() -> list[Column]:

@@ -44,14 +44,16 @@ class CreditData:
 
         For jobs whose branches each read a stage (counts at several steps,
         several outputs): every branch then scans the written copy instead of
-        parsing the JSON documents again.  Stored records drop the record
-        text and keep the parsed value.
+        parsing the JSON documents and extracting their fields again.  Stored
+        records keep the parsed value and the extracted fields, not the
+        record text.
         """
+        extract = {"rating_records": C.rating_fields, "esg_records": C.esg_fields}
         stored = dict(self._stored)
         for name in names:
             df = getattr(self, name)
-            if name.endswith("_records"):
-                df = df.drop("record")
+            if name in extract:
+                df = extract[name](df)
             df.write.mode("overwrite").parquet(f"{path}/{name}")
             stored[name] = self.spark.read.parquet(f"{path}/{name}")
         return CreditData(self.spark, self.data_dir, stored)
