@@ -8,7 +8,7 @@ holding a large share of the feed therefore never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from esgcredit.functions import jsontext as J
@@ -100,6 +100,44 @@ def latest_rating(rating_records: DataFrame) -> DataFrame:
                     "w.rating_agency", "w.rating_date", "w.order_date"))
 
 
+def rating_history(rating_records: DataFrame) -> DataFrame:
+    """Per issuer, the rating steps in time order as validity ranges.
+
+    Each row is one change: the step (with its symbol and agency) that holds
+    from ``valid_from`` until the next change's ``valid_from``
+    (``valid_to``, null for the current rating), and the step it replaced.
+    Records at one rating time reduce to the last arrival, the tie rule of
+    the latest rating; times whose stripped step equals the previous time's
+    are folded into the earlier change.  Records without a parsable rating
+    date cannot be placed in time and are left out.
+
+    The reduction per (issuer, time) is a partial aggregate, so the window
+    per issuer runs over distinct rating times only, never over all records
+    of a frequently rated issuer.
+    """
+    h = (harmonized_ratings(rating_records)
+         .withColumn("order_date", parse_order_date(F.col("date_text")))
+         .where(F.col("order_date").isNotNull()))
+    last = F.max(F.struct(*[F.col(c).alias(f"a_{c}") for c in ARRIVAL_ORDER],
+                          "rating_normalized", "rating_symbol", "rating_agency"))
+    per_time = (h.groupBy("organization_number", "order_date").agg(last.alias("w"))
+                .select("organization_number", "order_date", "w.rating_normalized", "w.rating_symbol",
+                        "w.rating_agency"))
+    by_time = Window.partitionBy("organization_number").orderBy("order_date")
+    step = strip(F.col("rating_normalized"))
+    prev_step = F.lag(step).over(by_time)
+    marked = per_time.select("*", prev_step.alias("_prev"), F.lag("rating_normalized").over(by_time).alias(
+        "previous_normalized"), F.row_number().over(by_time).alias("_n"))
+    changes = marked.where((F.col("_n") == 1) | ~strip(F.col("rating_normalized")).eqNullSafe(F.col("_prev")))
+    return changes.select(
+        "organization_number",
+        F.row_number().over(by_time).cast("int").alias("change_no"),
+        F.col("order_date").alias("valid_from"),
+        F.lead("order_date").over(by_time).alias("valid_to"),
+        "rating_normalized", "rating_symbol", "rating_agency",
+        F.when(F.col("_n") > 1, F.col("previous_normalized")).alias("previous_normalized"))
+
+
 def rated_issuers(rating_records: DataFrame) -> DataFrame:
     """Distinct issuers with at least one rating record (any step or date)."""
     return harmonized_ratings(rating_records).select("organization_number").distinct()

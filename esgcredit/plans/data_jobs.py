@@ -64,6 +64,12 @@ def latest_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.latest_rating(CreditData(spark, data_dir).rating_records)
 
 
+def rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating changes per issuer with validity ranges (see
+    ``curation.rating_history``)."""
+    return C.rating_history(CreditData(spark, data_dir).rating_records)
+
+
 def best_esg_record(spark: SparkSession, data_dir: str) -> DataFrame:
     d = CreditData(spark, data_dir)
     return C.best_esg_record(d.esg_records, d.rating_records)

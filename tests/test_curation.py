@@ -110,3 +110,38 @@ def test_quality_funnel(spark, data):
             "duplicate_issuer_year_keys": sum(n - 1 for n in labelled.values()),
             "rows_after_dedup": len(B.panel(esg, rating))}
     assert got == pytest.approx(want)
+
+
+def _nulls_first(v):
+    return (v is not None, v or "")
+
+
+def test_rating_history(spark, data):
+    base, rating, _ = data
+    per_time = {}
+    for h in B.harmonized(rating):
+        od = B.order_date(h["date_text"])
+        if od is None:
+            continue
+        rank = (B.arrival((h["file_name"], h["pos"], h["item"], h["received_at"])),
+                *[_nulls_first(h[c]) for c in ("rating_normalized", "rating_symbol", "rating_agency")])
+        key = (h["organization_number"], od)
+        if key not in per_time or rank > per_time[key][0]:
+            per_time[key] = (rank, h)
+    by_org = {}
+    for (org, od), (_, h) in per_time.items():
+        by_org.setdefault(org, []).append((od, h))
+    want = Counter()
+    for org, items in by_org.items():
+        items.sort(key=lambda x: x[0])
+        changes = []
+        for i, (od, h) in enumerate(items):
+            if i == 0 or B.strip(h["rating_normalized"]) != B.strip(items[i - 1][1]["rating_normalized"]):
+                prev = items[i - 1][1]["rating_normalized"] if i else None
+                changes.append([od, h["rating_normalized"], h["rating_symbol"], h["rating_agency"], prev])
+        for n, (od, rn, rs, ra, prev) in enumerate(changes):
+            until = changes[n + 1][0] if n + 1 < len(changes) else None
+            want[(org, n + 1, od, until, rn, rs, ra, prev)] += 1
+    got = Counter(tuple(r) for r in D.rating_history(spark, base).collect())
+    assert got == want
+    assert sum(want.values()) > 0
