@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from esgcredit.operators import as_of as A
 from esgcredit.operators import curation as C
 from esgcredit.operators import linking as L
 from esgcredit.operators import panel as P
@@ -70,6 +71,15 @@ def rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.rating_history(CreditData(spark, data_dir).rating_records)
 
 
+def label_as_of_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each panel row with the rating valid at its period end next to the
+    latest-rating label (see ``as_of.label_as_of_period``).  The panel and
+    the rating history both read the rating records, so the records with
+    their extracted fields are written once and both read the copy."""
+    d = CreditData(spark, data_dir).with_stored(_out(spark, "label_as_of_period"), "rating_records")
+    return A.label_as_of_period(d.panel, C.rating_history(d.rating_records))
+
+
 def best_esg_record(spark: SparkSession, data_dir: str) -> DataFrame:
     d = CreditData(spark, data_dir)
     return C.best_esg_record(d.esg_records, d.rating_records)
