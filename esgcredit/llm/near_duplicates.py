@@ -18,6 +18,7 @@ BANDS = 32
 BAND_SIZE = 8
 #: A pair goes on to the exact check unless its registers speak against the threshold by this log-likelihood.
 MARGIN = 14.0
+FILTER_BITS = 2**23
 #: Most probes and other nodes of a hub, on average, that one block compares.
 PROBES, TARGETS = 256, 1024
 
@@ -48,7 +49,7 @@ def find_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_
         F.min("id").alias("node"), F.first("n_shingles").alias("n"), F.first("registers").alias("registers")), "nodes")
     meetings = _meetings(nodes)
     wanted = meetings.select(F.col("node").alias("id")).distinct()
-    texts = stored(texts.join(wanted, "id", "left_semi"), "texts")
+    texts = stored(_likely(texts, wanted).join(wanted, "id"), "texts")
 
     hubs = meetings.where("node <> hub").select(F.col("hub").alias("a"), F.col("node").alias("b"))
     best = _sift(hubs, nodes, percent).groupBy("b").agg(F.max_by("a", "estimate").alias("a")).select("a", "b")
@@ -79,6 +80,18 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_near_duplicates(table(spark, data_dir, "documents"), width=3, percent=85)
 
 
+def _likely(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Leave out most rows whose id isn't wanted, before they are shuffled.
+
+    The wanted ids set bits of a map of ``FILTER_BITS`` bits, which is broadcast as
+    one row for each 64 of them, so its size never exceeds 2**17 rows.
+    """
+    place = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
+    word, bit = F.floor(place / 64).cast("int"), (place % 64).cast("int")
+    bits = wanted.groupBy(word.alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(xxhash64(id), {FILTER_BITS}) % 64 as int))")).alias("bits"))
+    return rows.withColumn("word", word).join(F.broadcast(bits), "word").where(F.getbit("bits", bit) == 1).drop("word", "bits")
+
+
 def _schema(texts: DataFrame, rest: str) -> str:
     return f"id {texts.schema['id'].dataType.simpleString()}, {rest}"
 

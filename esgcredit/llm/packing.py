@@ -17,7 +17,7 @@ LENGTH = 4096
 OPEN_WINDOWS = 16
 #: Unfinished windows that one task merges; the rest of each such task is merged again in the next round.
 MERGE = 1024
-KNOWN_WORDS = 1 << 20
+KNOWN_WORDS = 1 << 21
 KNOWN_IDS = 8
 
 #: Kinds of bytes: white space 0, ASCII letters 1, ASCII punctuation but the apostrophe 2, all others 3.
@@ -47,7 +47,7 @@ class WordTokens:
         self.tokenizer.no_padding()
         self.special = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.keys = np.zeros(KNOWN_WORDS, np.uint64)
-        self.sizes = np.zeros(KNOWN_WORDS, np.int64)
+        self.sizes = np.zeros(KNOWN_WORDS, np.uint8)
         self.ids = np.zeros((KNOWN_WORDS, KNOWN_IDS), np.uint32)
 
     def encode(self, texts: Texts) -> Iterator[np.ndarray]:
@@ -86,7 +86,7 @@ class WordTokens:
         slots = (keys % np.uint64(KNOWN_WORDS)).astype(np.int64)
         known = self.keys[slots] == keys
         new, first, which = np.unique(keys[~known], return_index=True, return_inverse=True)
-        sizes, source = self.sizes[slots], slots * KNOWN_IDS
+        sizes, source = self.sizes[slots].astype(np.int64), slots * KNOWN_IDS
         pool = self.ids.ravel()
         fresh = np.zeros(0, np.uint32)
         if len(new):

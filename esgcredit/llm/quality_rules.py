@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from esgcredit.llm.secret_scan import _let as let
 from esgcredit.llm.store import stored, table
 
-BLANKS = " \t\n\x0b\f\r"
+BLANKS = r"\x20\x09-\x0D"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
 #: Documents that the order of the rules is measured on, on average at most.
@@ -22,12 +22,12 @@ SAMPLE = 2000
 
 def words(text: Column) -> Column:
     """The words of a text, in order."""
-    return F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda word: word != "")
+    return F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")
 
 
 def character_count(text: Column, members: str) -> Column:
-    """How many characters of a text are among ``members``."""
-    return F.length(text) - F.length(F.translate(text, members, ""))
+    """How many characters of a text are in a regular expression's class ``members``."""
+    return F.length(F.regexp_replace(text, f"[^{members}]+", ""))
 
 
 def duplicate_lines(text: Column) -> Column:
@@ -60,14 +60,14 @@ def repeated_words(found: Column) -> Column:
 
 def standard_rules(text: Column) -> dict[str, Column]:
     """Conditions that mark a text as unfit: too many symbols, capitals, repeated lines, digits, or odd words."""
-    visible = F.greatest(F.length(F.translate(text, BLANKS, "")), F.lit(1))
+    size = F.length(text)
     lines = F.greatest(F.size(F.split(text, "\n")), F.lit(1))
     return {
-        "symbols": character_count(text, SYMBOLS) > 0.02 * visible,
-        "capitals": character_count(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ") > 0.3 * visible,
-        "digits": character_count(text, "0123456789") > 0.3 * visible,
+        "symbols": character_count(text, SYMBOLS) > 0.02 * size,
+        "capitals": character_count(text, "A-Z") > 0.25 * size,
+        "digits": character_count(text, "0-9") > 0.25 * size,
         "repeated_lines": duplicate_lines(text) > 0.4 * lines,
-        "unbroken": visible > 40 * (1 + character_count(text, BLANKS)),
+        "unbroken": size > 40 * (1 + character_count(text, BLANKS)),
     }
 
 
@@ -105,6 +105,6 @@ def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     counted = docs.select("doc_id", "text", counts.alias("c"))
     failed = (F.col("c.n_words") < 10) | (100 * F.col("c.n_repeat_words") > 20 * F.col("c.n_words"))
     return counted.select(
-        "doc_id", "c.n_words", F.length(F.translate(text, BLANKS, "")).cast("long").alias("word_chars"),
+        "doc_id", "c.n_words", (F.length(text) - character_count(text, BLANKS)).cast("long").alias("word_chars"),
         character_count(text, SYMBOLS).cast("long").alias("n_symbols"), duplicate_lines(text).cast("long").alias("n_dup_lines"),
         "c.n_repeat_words", failed.alias("base_failed"), F.when(failed, False).otherwise(passes(rules, order)).alias("kept"))

@@ -27,6 +27,9 @@ SAMPLE = 20_000
 #: Least log-likelihood ratio, per character pair and in all, of a random string.
 PER_PAIR, IN_ALL = 0.5, 15.0
 
+#: Weight of these general chances, in observed pairs.
+PRIOR = 5.0
+
 _SPANS = "array<struct<start:int,rank:int,end:int,kind:string>>"
 
 
@@ -70,8 +73,9 @@ def learn_random_strings(docs: DataFrame, text_col: str = "text", sample: int =
 
     Labelled strings come from a sample of the documents: values that a fixed
     pattern marks as keys are random, words of letters, ``_`` and ``-`` are
-    ordinary.  Each character's followers start from equal counts, so pairs seen in
-    neither kind are neutral.
+    ordinary.  Where a character has few followers, its chances lean on how common
+    the followers are, and besides on equal chances in random strings and on
+    repetition in ordinary ones.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     share = min(1.0, sample / max(1, docs.count()))
@@ -84,11 +88,18 @@ def learn_random_strings(docs: DataFrame, text_col: str = "text", sample: int =
                                             F.struct(F.lit(False).alias("random"), words.alias("values"))))).select("col.random", F.explode("col.values").alias("value"))
     counts = strings.select("random", F.explode(_pairs(F.col("value"))).alias("pair")).groupBy("random", "pair").count()
     size = len(ALPHABET)
-    seen = {True: [1.0] * size**2, False: [1.0] * size**2}
+    seen = {True: [0] * size**2, False: [0] * size**2}
     for random, pair, count in counts.where(F.col("pair") >= 0).collect():  # at most two rows for each pair of characters
-        seen[random][pair] += count
-    rows = {kind: [sum(values[k:k + size]) for k in range(0, size**2, size)] for kind, values in seen.items()}
-    return [round(math.log(seen[True][k] / rows[True][k // size] * rows[False][k // size] / seen[False][k]), 4) for k in range(size**2)]
+        seen[random][pair] = count
+
+    def chances(random: bool) -> list[float]:
+        pairs = seen[random]
+        after = [sum(pairs[k:k + size]) for k in range(0, size**2, size)]
+        common = [(sum(pairs[k::size]) + 0.1) / (sum(after) + 0.1 * size) for k in range(size)]
+        other = lambda k: 1 / size if random else float(k // size == k % size)
+        return [(pairs[k] + PRIOR * (common[k % size] + other(k)) / 2) / (after[k // size] + PRIOR) for k in range(size**2)]
+
+    return [round(math.log(a / b), 4) for a, b in zip(chances(True), chances(False))]
 
 
 def secret_spans(text: Column, ratios: list[float]) -> Column:

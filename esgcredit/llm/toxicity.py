@@ -60,7 +60,7 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: list[str], sample:
     At most ``sample`` labelled documents, first by a hash of their id, are used and
     gathered; rows with a null label or text are left out.
     """
-    chosen = labels.dropna(subset=["doc_id", *categories]).dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    chosen = labels.select("doc_id", *categories).dropna().dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
 
     def bins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -111,6 +111,9 @@ def _fit(category: str, owner: np.ndarray, found: np.ndarray, earlier: np.ndarra
     weights = np.zeros(x.shape[1])
     penalty = np.full(len(weights), RIDGE)
     penalty[-1] = 1e-3
+    if not positive:  # a category without examples has no chance
+        weights[-1] = -30
+        return Link(category, slots, np.concatenate([np.zeros(FEATURES), weights[len(top):]]))
     for _ in range(12):
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
         step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.diag(penalty), x.T @ (y - p) - penalty * weights)
