@@ -32,7 +32,8 @@ def field(record: Column, key: str) -> Column:
 
 
 def _text_of(value: Column, j: Column) -> Column:
-    whole_number = ~j.startswith('"') & j.rlike(r"^-?[0-9]+$")
+    # Longer whole numbers are integers beyond 64 bits, which variants also keep as decimals.
+    whole_number = ~j.startswith('"') & j.rlike(r"^-?[0-9]{1,18}$")
     return (
         F.when(value.isNull() | (j == F.lit("null")), F.lit(None).cast("string"))
         .when(j.startswith('"'), F.try_variant_get(value, "$", "string"))

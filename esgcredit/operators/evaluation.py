@@ -220,6 +220,8 @@ def reclassification(predictions: DataFrame, model_name: str = "random_forest",
                      pattern: str = "high yield") -> DataFrame:
     """Row-by-row comparison of two feature sets' predictions per split and seed."""
     runs = repeated_seed_runs(predictions).where(F.col("model_name") == model_name)
+    # Of several dated runs of one configuration only the newest is compared.
+    runs = runs.groupBy("feature_set", "model_name", "split_type").agg(F.max_by("run_file", F.struct("run_date", "run_file")).alias("run_file"))
     p = predictions.join(runs, "run_file").select("split_type", "feature_set", "seed", "row_index", "predicted_label")
     a = p.where(F.col("feature_set") == feature_set_a).select("split_type", "seed", "row_index", F.col("predicted_label").alias("la"))
     b = p.where(F.col("feature_set") == feature_set_b).select("split_type", "seed", "row_index", F.col("predicted_label").alias("lb"))

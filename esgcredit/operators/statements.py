@@ -138,8 +138,11 @@ def enrich_with_ratios(panel: DataFrame, ticker_map: DataFrame, lines: DataFrame
     """
     ratios = financial_ratios(lines).withColumnRenamed("ticker", "yahoo_ticker")
     links = map_winners(ticker_map).drop("issuer_name")
-    return (panel.join(links, "organization_number", "left")
-            .join(ratios, ["yahoo_ticker", "period_year"], "left")
+    # Rows without a ticker get a key of their own, so that they don't all meet in one task.
+    spread = F.coalesce(F.col("yahoo_ticker"), F.concat(F.lit("\u0000"), F.col("organization_number")))
+    ratios = ratios.withColumnRenamed("yahoo_ticker", "_ticker")
+    return (panel.join(links, "organization_number", "left").withColumn("_ticker", spread)
+            .join(ratios, ["_ticker", "period_year"], "left")
             .select(*panel.columns, "yahoo_ticker", *RATIO_COLUMNS))
 
 

@@ -19,17 +19,13 @@ from esgcredit.operators import profile as Q
 from esgcredit.operators import statements as S
 from esgcredit.plans.pipeline import CreditData, validate_modelling_table
 from esgcredit.presets import ESG_FEATURES, FEATURE_SETS
-from esgcredit.session import shared_path
+from esgcredit.session import job_path
 from esgcredit.sources import sinks
 from esgcredit.sources.feeds import feed_scan_stats
 from esgcredit.sources.feeds import feed_scan as scan_feed
 from esgcredit.sources.tables import Tables
 
 
-def _out(spark: SparkSession, job: str, *parts: str) -> str:
-    return shared_path(spark, "jobs", job, *parts)
-
-
 # ---------------------------------------------------------------------------
 # Feeds and curation
 
@@ -76,7 +72,7 @@ def label_as_of_period(spark: SparkSession, data_dir: str) -> DataFrame:
     latest-rating label (see ``as_of.label_as_of_period``).  The panel and
     the rating history both read the rating records, so the records with
     their extracted fields are written once and both read the copy."""
-    d = CreditData(spark, data_dir).with_stored(_out(spark, "label_as_of_period"), "rating_records")
+    d = CreditData(spark, data_dir).with_stored(job_path(spark, "label_as_of_period"), "rating_records")
     return A.label_as_of_period(d.panel, C.rating_history(d.rating_records))
 
 
@@ -115,7 +111,7 @@ def curate_rated_esg(spark: SparkSession, data_dir: str, strict: bool = False) -
     Writes the curated table sorted by issuer then ``To`` text, the document
     counts of both feeds and the curation funnel.
     """
-    path = _out(spark, "curate_rated_esg")
+    path = job_path(spark, "curate_rated_esg")
     d = CreditData(spark, data_dir).with_stored(path, "rating_records", "esg_records")
     curated = C.curated_rows(d.esg_records, d.rating_records, strict=strict)
     sinks.write_parquet(curated, f"{path}/curated",
@@ -128,14 +124,14 @@ def curate_rated_esg(spark: SparkSession, data_dir: str, strict: bool = False) -
 def curate_rated_esg_per_issuer(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     d = CreditData(spark, data_dir)
     curated = C.curated_per_issuer(d.esg_records, d.rating_records, strict=strict)
-    path = _out(spark, "curate_rated_esg_per_issuer")
+    path = job_path(spark, "curate_rated_esg_per_issuer")
     sinks.write_parquet(curated, f"{path}/curated", order=["OrganizationNumber"])
     return spark.read.parquet(f"{path}/curated")
 
 
 def curation_funnel(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Counts through curation; the records are parsed once for all six."""
-    d = CreditData(spark, data_dir).with_stored(_out(spark, "curation_funnel"), "rating_records", "esg_records")
+    d = CreditData(spark, data_dir).with_stored(job_path(spark, "curation_funnel"), "rating_records", "esg_records")
     return curation_funnel_of(d, strict)
 
 
@@ -166,7 +162,7 @@ def required_field_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     written to a quarantine table."""
     d = CreditData(spark, data_dir)
     gate = P.required_field_gate(d.curated)
-    path = _out(spark, "required_field_gate")
+    path = job_path(spark, "required_field_gate")
     sinks.write_parquet(gate.where(~F.col("passed")), f"{path}/quarantine")
     return gate
 
@@ -202,7 +198,7 @@ def build_labelled_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validated issuer-year panel.  Writes the panel (sorted, with the
     feature dictionary as column metadata), the quarantine of gate failures
     and the diagnostics: quality funnel, class balance, reject examples."""
-    path = _out(spark, "build_labelled_panel")
+    path = job_path(spark, "build_labelled_panel")
     d = CreditData(spark, data_dir).with_stored(path, "curated")
     sinks.write_parquet(P.annotate_panel(d.panel), f"{path}/panel", order=["organization_number", "period_year"])
     gated = P.gated_rows(d.curated)
@@ -217,7 +213,7 @@ def build_labelled_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts through panel building.  The curated rows feed all four
     counts, so they are written once and the counts read the copy."""
-    d = CreditData(spark, data_dir).with_stored(_out(spark, "quality_funnel"), "curated")
+    d = CreditData(spark, data_dir).with_stored(job_path(spark, "quality_funnel"), "curated")
     return Q.quality_funnel(d.curated, P.gated_rows(d.curated), d.labelled, d.panel)
 
 
@@ -257,7 +253,7 @@ def financial_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_ratio_table(spark: SparkSession, data_dir: str) -> DataFrame:
     d = CreditData(spark, data_dir)
-    path = _out(spark, "build_ratio_table")
+    path = job_path(spark, "build_ratio_table")
     sinks.write_parquet(d.ratio_table, f"{path}/ratios", order=["organization_number", "period_year"])
     return spark.read.parquet(f"{path}/ratios")
 
@@ -266,7 +262,7 @@ def enrich_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The modelling table.  Validates it, writes it sorted and writes the
     ratio coverage report."""
     d = CreditData(spark, data_dir)
-    path = _out(spark, "enrich_panel")
+    path = job_path(spark, "enrich_panel")
     table = validate_modelling_table(d.modelling_table)
     sinks.write_parquet(table, f"{path}/modelling_table", order=["organization_number", "period_year"])
     written = spark.read.parquet(f"{path}/modelling_table")
@@ -308,7 +304,7 @@ def profile_modelling_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The six sections all scan the modelling table, so it is written once
     and every section reads the copy instead of re-running the feeds."""
-    path = _out(spark, "profile_modelling_dataset")
+    path = job_path(spark, "profile_modelling_dataset")
     table = CreditData(spark, data_dir).stored_modelling_table(f"{path}/modelling_table")
     sections = {
         "dataset_profile": Q.dataset_profile(table),
@@ -333,7 +329,7 @@ def profile_modelling_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_ticker_map_template(spark: SparkSession, data_dir: str) -> DataFrame:
     d = CreditData(spark, data_dir)
-    path = _out(spark, "build_ticker_map_template")
+    path = job_path(spark, "build_ticker_map_template")
     sinks.write_json_lines(L.link_template(d.panel), f"{path}/ticker_map",
                            order=[F.col("issuer_name").asc_nulls_first(), "organization_number"])
     return spark.read.json(f"{path}/ticker_map",
@@ -350,7 +346,7 @@ def link_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _write_map(spark: SparkSession, job: str, updated: DataFrame) -> DataFrame:
-    path = _out(spark, job)
+    path = job_path(spark, job)
     sinks.write_json_lines(updated.drop("outcome"), f"{path}/ticker_map", order=["entry_no"])
     counts = L.outcome_counts(updated)
     total = updated.agg(F.count(F.lit(1)).alias("n")).select(F.lit("total").alias("outcome"), "n")
@@ -367,7 +363,7 @@ def apply_exchange_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_ticker_shortlist(spark: SparkSession, data_dir: str, top_k: int = 3) -> DataFrame:
     t = Tables(spark, data_dir)
     shortlist = L.build_shortlist(t.ticker_map, t.search_results, top_k)
-    path = _out(spark, "build_ticker_shortlist")
+    path = job_path(spark, "build_ticker_shortlist")
     sinks.write_json_lines(shortlist, f"{path}/shortlist",
                            order=[F.desc("has_candidates"), F.desc("best_score"), "entry_no"])
     return shortlist

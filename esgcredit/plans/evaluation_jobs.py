@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from esgcredit.operators import evaluation as E
-from esgcredit.session import shared_path
+from esgcredit.session import job_path
 from esgcredit.sources import sinks
 from esgcredit.sources.tables import Tables
 
@@ -55,7 +55,7 @@ def reclassification_summary(spark: SparkSession, data_dir: str, model_name: str
                              pattern: str = "high yield") -> DataFrame:
     """Per-split means of the per-seed comparison; writes both tables."""
     per_seed = E.reclassification(_preds(spark, data_dir), model_name, feature_set_a, feature_set_b, pattern)
-    path = shared_path(spark, "jobs", "reclassification_summary")
+    path = job_path(spark, "reclassification_summary")
     sinks.write_parquet(per_seed, f"{path}/per_seed", order=["split_type", "seed"])
     per_seed = spark.read.parquet(f"{path}/per_seed")
     summary = E.reclassification_summary(per_seed)
@@ -98,7 +98,7 @@ def report_repeated_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
     (table, rows)."""
     preds = _preds(spark, data_dir)
     importances = Tables(spark, data_dir).run_importances
-    path = shared_path(spark, "jobs", "report_repeated_seeds")
+    path = job_path(spark, "report_repeated_seeds")
     sinks.write_parquet(E.seed_summary(preds), f"{path}/seed_summary")
     summary = spark.read.parquet(f"{path}/seed_summary")
     tables = {f"metric_matrix_{m}": E.metric_matrix(summary, m) for m in ("f1_macro", "roc_auc_ovr_macro", "accuracy")}

@@ -17,7 +17,7 @@ from esgcredit.operators.models import RunModel, fit_run_model
 from esgcredit.plans import experiments as X
 from esgcredit.plans.pipeline import CreditData
 from esgcredit.presets import FEATURE_SETS, MODEL_NAMES, PROB_COLUMNS, SPLIT_TYPES
-from esgcredit.session import shared_path
+from esgcredit.session import job_path
 from esgcredit.sources import sinks
 
 ALL_FEATURES = list(FEATURE_SETS["esg_financial_enriched"])
@@ -26,7 +26,7 @@ KEY = ["organization_number", "period_year"]
 
 def _materialized_table(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
     """The modelling table written once under the job folder."""
-    return CreditData(spark, data_dir).stored_modelling_table(shared_path(spark, "jobs", job, "modelling_table"))
+    return CreditData(spark, data_dir).stored_modelling_table(job_path(spark, job, "modelling_table"))
 
 
 # ---------------------------------------------------------------------------
@@ -34,7 +34,7 @@ def _materialized_table(spark: SparkSession, data_dir: str, job: str) -> DataFra
 
 
 def _store_split(spark: SparkSession, membership: DataFrame, split_type: str, job: str) -> DataFrame:
-    path = shared_path(spark, "jobs", job, "splits")
+    path = job_path(spark, job, "splits")
     membership.withColumn("split_type", F.lit(split_type)).write.mode("overwrite") \
         .partitionBy("seed", "split_type").parquet(path)
     return membership
@@ -140,7 +140,7 @@ def predict(spark: SparkSession, data_dir: str, model_name: str = "logistic_regr
     (partitioned by run key) and returned from it."""
     _, preds = _run(spark, data_dir, "predict", model_name, seed, split_type, feature_set)
     run_id = X.RunKey(seed, split_type, feature_set, model_name).run_id("latest")
-    path = shared_path(spark, "jobs", "predict", "predictions", f"run_file={run_id}", f"seed={seed}")
+    path = job_path(spark, "predict", "predictions", f"run_file={run_id}", f"seed={seed}")
     preds.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select("row_index", *PRED_COLUMNS)
 
@@ -185,7 +185,7 @@ def model_store(spark: SparkSession, data_dir: str, model_name: str = "logistic_
     key = X.RunKey(seed, split_type, feature_set, model_name)
     split = X.split_table(X.with_row_index(table), split_type, seed)
     model, _, preds = X.run_once(table, key, None, split)
-    path = shared_path(spark, "jobs", "model_store", "models", key.run_id("latest"))
+    path = job_path(spark, "model_store", "models", key.run_id("latest"))
     model.save(path)
     reloaded = RunModel.load(path)
     test = split.where(F.col("is_test"))
@@ -208,7 +208,7 @@ def run_experiment_grid(spark: SparkSession, data_dir: str, params: dict | None
     Stores splits, predictions, metrics, importances and models; writes the
     top ten runs by macro F1."""
     table = _materialized_table(spark, data_dir, "run_experiment_grid")
-    out = shared_path(spark, "jobs", "run_experiment_grid")
+    out = job_path(spark, "run_experiment_grid")
     metrics = X.run_grid(spark, table, out, [42], SPLIT_TYPES, tuple(FEATURE_SETS), MODEL_NAMES, params,
                          save_models=True, parallelism=parallelism, resume=False)
     top = metrics.orderBy(F.desc("f1_macro"), F.asc("run_file")).limit(10)
@@ -217,11 +217,15 @@ def run_experiment_grid(spark: SparkSession, data_dir: str, params: dict | None
 
 
 def run_repeated_seed_grid(spark: SparkSession, data_dir: str, seed_start: int = 0, n_seeds: int = 10,
-                           params: dict | None = None, parallelism: int = 4) -> DataFrame:
-    """The forty-run grid for each seed; resumable.  Writes the seed
-    summary and the reclassification tables from the stored predictions."""
+                           params: dict | None = None, parallelism: int = 4, out_dir: str | None = None) -> DataFrame:
+    """The forty-run grid for each seed.  Writes the seed summary and the
+    reclassification tables from the stored predictions.
+
+    With the same ``out_dir`` a restarted job skips the runs stored there; it
+    refuses a folder that holds runs of other rows or parameters.
+    """
     table = _materialized_table(spark, data_dir, "run_repeated_seed_grid")
-    out = shared_path(spark, "jobs", "run_repeated_seed_grid")
+    out = out_dir or job_path(spark, "run_repeated_seed_grid")
     seeds = list(range(seed_start, seed_start + n_seeds))
     metrics = X.run_grid(spark, table, out, seeds, SPLIT_TYPES, tuple(FEATURE_SETS), MODEL_NAMES, params,
                          parallelism=parallelism, resume=True)

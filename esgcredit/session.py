@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 # Settings every job of the library is written for.  Adaptive execution
@@ -62,6 +64,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def job_path(spark: SparkSession, job: str, *parts: str) -> str:
+    """A path in a fresh folder for one call of a job, so that calls never overwrite each other."""
+    return shared_path(spark, "jobs", job, uuid.uuid4().hex, *parts)
+
+
 def shared_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared checkpoint folder, for job-owned tables."""
     base = checkpoint_dir(spark).rstrip("/")

@@ -32,6 +32,8 @@ def parse_documents(feed: DataFrame) -> DataFrame:
     Adds ``doc`` (variant, null if not JSON), ``records`` (array of variant
     objects) and ``body_is_record`` (the document itself is the one record).
     """
+    # A repeated key keeps its last value instead of making the document unreadable.
+    feed.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     doc = F.try_parse_json(F.col("body"))
     as_list = F.try_variant_get(F.col("doc"), "$", "array<variant>")
     envelope = F.coalesce(*[F.try_variant_get(F.col("doc"), f"$['{k}']", "array<variant>")

@@ -247,3 +247,34 @@ def test_oversample_balances_classes(spark):
     assert counts == {HY: 40, LR: 40}
     keys = {(r.organization_number, r.risk_class_3) for r in train.collect()}
     assert all((r.organization_number, r.risk_class_3) in keys for r in out.where("synthetic").collect())
+
+
+def test_repeated_json_keys_and_long_numbers(spark):
+    """Made-up document: one key occurs twice, one issuer number has twenty digits."""
+    from esgcredit.functions.jsontext import text_col, with_fields
+    from esgcredit.sources.feeds import feed_records
+    body = '[{"Name": "a", "Name": "b", "OrganizationNumber": 12345678901234567890}, {"Name": "c", "OrganizationNumber": 3.0}]'
+    feed = spark.createDataFrame([("f", 0, None, body)], "file_name string, pos int, received_at timestamp, body string")
+    rows = with_fields(feed_records(feed), ["Name", "OrganizationNumber"]).select(text_col("Name"), text_col("OrganizationNumber")).collect()
+    assert sorted(map(tuple, rows)) == [("b", "12345678901234567890"), ("c", "3.0")]
+
+
+def test_calls_keep_their_own_results(spark, data_root):
+    import os
+    from esgcredit.plans import data_jobs
+    first = data_jobs.quality_funnel(spark, os.path.join(data_root, "sf0.001"))
+    before = first.collect()
+    data_jobs.quality_funnel(spark, os.path.join(data_root, "sf0.01"))
+    assert first.collect() == before
+
+
+def test_grid_folder_refuses_other_inputs(spark, tmp_path):
+    import pytest
+    from esgcredit.plans.experiments import _claim
+    path = f"file://{tmp_path}/inputs"
+    _claim(spark, spark.range(5), {"depth": 2}, path)
+    _claim(spark, spark.range(5), {"depth": 2}, path)
+    with pytest.raises(ValueError):
+        _claim(spark, spark.range(6), {"depth": 2}, path)
+    with pytest.raises(ValueError):
+        _claim(spark, spark.range(5), {"depth": 3}, path)
