@@ -58,23 +58,33 @@ def repeated_words(found: Column) -> Column:
     return F.when(F.size(found) > WINDOW, repeated).otherwise(0)
 
 
-def standard_rules(text: Column) -> dict[str, Column]:
-    """Conditions that mark a text as unfit: too many symbols, capitals, repeated lines, digits, or odd words."""
+def standard_rules(text: Column, blanks: Column | None = None, symbols: Column | None = None,
+                   repeated_lines: Column | None = None) -> dict[str, Column]:
+    """Conditions that mark a text as unfit: too many symbols, capitals, repeated lines, digits, or odd words.
+
+    A caller that has the numbers of blanks, symbols or repeated lines passes them, so that they aren't counted again.
+    """
     size = F.length(text)
     lines = F.greatest(F.size(F.split(text, "\n")), F.lit(1))
+    blanks = character_count(text, BLANKS) if blanks is None else blanks
+    symbols = character_count(text, SYMBOLS) if symbols is None else symbols
+    repeated_lines = duplicate_lines(text) if repeated_lines is None else repeated_lines
     return {
-        "symbols": character_count(text, SYMBOLS) > 0.02 * size,
+        "symbols": symbols > 0.02 * size,
         "capitals": character_count(text, "A-Z") > 0.25 * size,
         "digits": character_count(text, "0-9") > 0.25 * size,
-        "repeated_lines": duplicate_lines(text) > 0.4 * lines,
-        "unbroken": size > 40 * (1 + character_count(text, BLANKS)),
+        "repeated_lines": repeated_lines > 0.4 * lines,
+        "unbroken": size > 40 * (1 + blanks),
     }
 
 
-def order_rules(docs: DataFrame, rules: dict[str, Column], sample: int = SAMPLE) -> list[str]:
-    """Names of the rules by rejected documents per second, highest first, as measured on a sample."""
+def order_rules(docs: DataFrame, rules: dict[str, Column], sample: int = SAMPLE, prepare=lambda few: few) -> list[str]:
+    """Names of the rules by rejected documents per second, highest first, as measured on a sample.
+
+    ``prepare`` adds the columns that the rules need to the sampled documents.
+    """
     share = min(1.0, sample / max(1, docs.count()))
-    few = stored(docs.sample(share, seed=3), "sample")
+    few = stored(prepare(docs.sample(share, seed=3)), "sample")
     value = {}
     for name, rule in rules.items():
         seconds = []
@@ -94,17 +104,23 @@ def passes(rules: dict[str, Column], order: list[str]) -> Column:
     return verdict
 
 
+def count_features(docs: DataFrame) -> DataFrame:
+    """Add the counts that the rules use to documents with a ``text`` that isn't null."""
+    text = F.col("text")
+    of_words = let(words(text), lambda found: F.struct(
+        F.size(found).cast("long").alias("n_words"), F.length(F.array_join(found, "")).cast("long").alias("word_chars"),
+        repeated_words(found).cast("long").alias("n_repeat_words")))
+    return docs.select("*", of_words.alias("of_words"), character_count(text, SYMBOLS).cast("long").alias("n_symbols"),
+                       duplicate_lines(text).cast("long").alias("n_dup_lines")).select("*", "of_words.*").drop("of_words")
+
+
 def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts that the basic rules use, and the verdict of all rules, for every document."""
     docs = table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    rules = standard_rules(F.col("text"))
-    order = order_rules(docs.select("text"), rules)
     text = F.col("text")
-    counts = let(words(text), lambda found: F.struct(F.size(found).cast("long").alias("n_words"),
-                                                     repeated_words(found).cast("long").alias("n_repeat_words")))
-    counted = docs.select("doc_id", "text", counts.alias("c"))
-    failed = (F.col("c.n_words") < 10) | (100 * F.col("c.n_repeat_words") > 20 * F.col("c.n_words"))
-    return counted.select(
-        "doc_id", "c.n_words", (F.length(text) - character_count(text, BLANKS)).cast("long").alias("word_chars"),
-        character_count(text, SYMBOLS).cast("long").alias("n_symbols"), duplicate_lines(text).cast("long").alias("n_dup_lines"),
-        "c.n_repeat_words", failed.alias("base_failed"), F.when(failed, False).otherwise(passes(rules, order)).alias("kept"))
+    rules = standard_rules(text, F.length(text) - F.col("word_chars"), F.col("n_symbols"), F.col("n_dup_lines"))
+    order = order_rules(docs, rules, prepare=count_features)
+    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    return count_features(docs).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
+        F.when(failed, False).otherwise(passes(rules, order)).alias("kept"))
