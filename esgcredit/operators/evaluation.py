@@ -214,14 +214,50 @@ def seed_summary(predictions: DataFrame) -> DataFrame:
     return m.groupBy(*RUN_KEY).agg(*aggs, F.count(F.lit(1)).cast("int").alias("n_seeds"))
 
 
+def newest_repeated_runs(predictions: DataFrame) -> DataFrame:
+    """The newest repeated-seed run of each configuration."""
+    return repeated_seed_runs(predictions).groupBy("feature_set", "model_name", "split_type").agg(
+        F.max_by("run_file", F.struct("run_date", "run_file")).alias("run_file"))
+
+
+#: Financial feature sets and the same sets with ESG features added.
+ESG_ADDED = {"financial_only": "esg_financial", "financial_enriched": "esg_financial_enriched"}
+
+
+def esg_uplift(predictions: DataFrame) -> DataFrame:
+    """How much ESG features change each model's scores, seed by seed.
+
+    For each split, model, financial feature set and metric: mean and sample
+    standard deviation of (score with ESG - score without) over the seeds that
+    have both, and the number of seeds with a better or worse score.
+    """
+    with_base = {esg: base for base, esg in ESG_ADDED.items()}
+    runs = newest_repeated_runs(predictions).where(F.col("feature_set").isin([*ESG_ADDED, *with_base]))
+    scores = run_metrics(predictions.join(runs.select("run_file"), "run_file", "left_semi")).join(F.broadcast(runs), "run_file")
+    base_of = F.create_map(*[F.lit(x) for pair in with_base.items() for x in pair])
+    esg_of = F.create_map(*[F.lit(x) for pair in ESG_ADDED.items() for x in pair])
+    has_esg = F.col("feature_set").isin(list(with_base))
+    long = scores.select("split_type", "model_name", "seed", has_esg.alias("has_esg"),
+                         F.coalesce(F.try_element_at(base_of, "feature_set"), "feature_set").alias("base_set"),
+                         F.inline(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("score")) for m in METRICS])))
+    key = ["split_type", "model_name", "base_set", "metric"]
+    paired = long.groupBy(*key, "seed").agg(
+        (F.max(F.when(F.col("has_esg"), F.col("score"))) - F.max(F.when(~F.col("has_esg"), F.col("score")))).alias("d"))
+    return paired.where(F.col("d").isNotNull()).groupBy(*key).agg(
+        F.count("d").cast("int").alias("n_seeds"), F.round(F.avg("d"), 9).alias("mean_difference"),
+        F.round(F.coalesce(F.stddev_samp("d"), F.lit(0.0)), 9).alias("std_difference"),
+        F.count_if(F.col("d") > 1e-9).cast("int").alias("n_better"),
+        F.count_if(F.col("d") < -1e-9).cast("int").alias("n_worse"),
+    ).select("split_type", "model_name", "base_set", F.element_at(esg_of, F.col("base_set")).alias("esg_set"), "metric",
+             "n_seeds", "mean_difference", "std_difference", "n_better", "n_worse")
+
+
 def reclassification(predictions: DataFrame, model_name: str = "random_forest",
                      feature_set_a: str = "financial_enriched",
                      feature_set_b: str = "esg_financial_enriched",
                      pattern: str = "high yield") -> DataFrame:
     """Row-by-row comparison of two feature sets' predictions per split and seed."""
-    runs = repeated_seed_runs(predictions).where(F.col("model_name") == model_name)
-    # Of several dated runs of one configuration only the newest is compared.
-    runs = runs.groupBy("feature_set", "model_name", "split_type").agg(F.max_by("run_file", F.struct("run_date", "run_file")).alias("run_file"))
+    runs = newest_repeated_runs(predictions).where(F.col("model_name") == model_name)
     p = predictions.join(runs, "run_file").select("split_type", "feature_set", "seed", "row_index", "predicted_label")
     a = p.where(F.col("feature_set") == feature_set_a).select("split_type", "seed", "row_index", F.col("predicted_label").alias("la"))
     b = p.where(F.col("feature_set") == feature_set_b).select("split_type", "seed", "row_index", F.col("predicted_label").alias("lb"))

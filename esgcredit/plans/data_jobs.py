@@ -16,6 +16,7 @@ from esgcredit.operators import curation as C
 from esgcredit.operators import linking as L
 from esgcredit.operators import panel as P
 from esgcredit.operators import profile as Q
+from esgcredit.operators import restatements as R
 from esgcredit.operators import statements as S
 from esgcredit.plans.pipeline import CreditData, validate_modelling_table
 from esgcredit.presets import ESG_FEATURES, FEATURE_SETS
@@ -86,6 +87,10 @@ def rated_semi_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.rated_semi_join(d.esg_records, d.rating_records)
 
 
+def esg_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.esg_restatements(CreditData(spark, data_dir).tables.esg_feed)
+
+
 def coerce_numerics(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.coerce_numerics(CreditData(spark, data_dir).esg_records)
 

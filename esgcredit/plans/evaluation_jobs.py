@@ -83,6 +83,10 @@ def best_per_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.best_per_model(E.seed_summary(_preds(spark, data_dir)))
 
 
+def esg_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return E.esg_uplift(_preds(spark, data_dir))
+
+
 def top_features(spark: SparkSession, data_dir: str, top_n: int = 15) -> DataFrame:
     return E.top_features(Tables(spark, data_dir).run_importances, top_n)
 

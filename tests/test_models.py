@@ -108,3 +108,11 @@ def test_tree_models_beat_majority_and_survive_save_load(spark, table, arrays):
         assert sorted(map(tuple, again.collect())) == sorted(map(tuple, rows))
         imp = dict(model.importances())
         assert set(imp) == set(FEATURES) and abs(sum(imp.values()) - 1) < 1e-6
+
+
+def test_forest_does_not_depend_on_partitioning(spark, table, arrays):
+    keys, _, _ = arrays
+    params = {"n_estimators": 5, "max_depth": 5}
+    one, other = (_probs(fit_run_model(table.repartition(n), "random_forest", FEATURES, seed=3, params=params).score(table, KEY), keys)
+                  for n in (3, 7))
+    assert np.array_equal(one, other)
