@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 # Envelope keys in priority order (case-sensitive).
 ENVELOPE_KEYS = ("Data", "data", "Items", "items", "Results", "results")
 
+# A variant holds 128 MiB; no JSON text below this size can need that much.
+LARGE_BYTES = 16 * 2**20
+
 ARRIVAL_ORDER = ("received_at", "file_name", "pos", "item")
 
 
@@ -26,11 +29,24 @@ def _is_object(v: Column) -> Column:
     return F.schema_of_variant(v).startswith("OBJECT")
 
 
+def _elements_of_large(body: Column) -> Column:
+    """Elements of a list or envelope that is too large for one variant, each
+    parsed on its own; null if the text isn't JSON.  A single element that is
+    too large as well raises an error rather than getting lost."""
+    texts = "array<string>"
+    members = F.from_json(body, "map<string,string>")
+    listed = F.coalesce(F.when(F.ltrim(body).startswith("["), F.from_json(body, texts)),
+                        *[F.from_json(F.try_element_at(members, F.lit(k)), texts) for k in ENVELOPE_KEYS],
+                        F.when(members.isNotNull(), F.array(body)))
+    return F.transform(F.filter(listed, lambda e: F.ltrim(e).startswith("{")), F.parse_json)
+
+
 def parse_documents(feed: DataFrame) -> DataFrame:
     """Parse each document once and list the records it yields.
 
-    Adds ``doc`` (variant, null if not JSON), ``records`` (array of variant
-    objects) and ``body_is_record`` (the document itself is the one record).
+    Adds ``doc`` (variant; null if not JSON or too large for one), ``records``
+    (array of variant objects), ``unparsable`` (not JSON) and
+    ``body_is_record`` (the document itself is the one record).
     """
     # A repeated key keeps its last value instead of making the document unreadable.
     feed.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
@@ -43,9 +59,13 @@ def parse_documents(feed: DataFrame) -> DataFrame:
                   .when(is_obj & envelope.isNotNull(), envelope)
                   .when(is_obj, F.array(F.col("doc")))
                   .otherwise(F.array().cast("array<variant>")))
+    large = F.when(F.col("doc").isNull() & (F.octet_length("body") > LARGE_BYTES), _elements_of_large(F.col("body")))
     return (feed.withColumn("doc", doc)
             .withColumn("body_is_record", is_obj & envelope.isNull())
-            .withColumn("records", F.filter(candidates, lambda e: _is_object(e))))
+            .withColumn("_large", large)
+            .withColumn("unparsable", F.col("doc").isNull() & F.col("_large").isNull())
+            .withColumn("records", F.coalesce("_large", F.filter(candidates, lambda e: _is_object(e))))
+            .drop("_large"))
 
 
 def feed_records(feed: DataFrame) -> DataFrame:
@@ -55,12 +75,14 @@ def feed_records(feed: DataFrame) -> DataFrame:
     # The outer form keeps Spark from inferring a "has records" filter and
     # pushing the whole parse below the input's repartition (it would then
     # run twice, the first time in the scan's few tasks).
+    # Only a document that is itself the record takes its text along, so a
+    # long list isn't copied once for each of its elements.
     exploded = parsed.select(
-        "file_name", "pos", "received_at", "body", "body_is_record",
+        "file_name", "pos", "received_at", F.when(F.col("body_is_record"), F.col("body")).alias("whole"),
         F.posexplode_outer("records").alias("item", "rec")).where(F.col("item").isNotNull())
     return exploded.select(
         "file_name", "pos", F.col("item").cast("int").alias("item"), "received_at", "rec",
-        F.when(F.col("body_is_record"), F.col("body")).otherwise(F.to_json("rec")).alias("record"))
+        F.coalesce("whole", F.to_json("rec")).alias("record"))
 
 
 def feed_scan(feed: DataFrame) -> DataFrame:
@@ -75,7 +97,7 @@ def feed_scan_stats(feed: DataFrame) -> DataFrame:
     n_rec = F.size("records")
     return parsed.agg(
         F.count(F.lit(1)).alias("documents"),
-        F.count_if(F.col("doc").isNull()).alias("unparsable"),
-        F.count_if(F.col("doc").isNotNull() & (n_rec == 0)).alias("no_record"),
+        F.count_if("unparsable").alias("unparsable"),
+        F.count_if(~F.col("unparsable") & (n_rec == 0)).alias("no_record"),
         F.coalesce(F.sum(n_rec), F.lit(0)).cast("bigint").alias("records"),
     )
