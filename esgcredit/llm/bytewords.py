@@ -55,6 +55,14 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def distinct(x: np.ndarray) -> np.ndarray:
+    """Sorted distinct values; for these sizes sorting is several times faster than ``np.unique``."""
+    x = np.sort(x)
+    new = np.ones(len(x), bool)
+    new[1:] = x[1:] != x[:-1]
+    return x[new]
+
+
 def word_spans(texts: Texts, space: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First byte, end byte and text number of each word, in order."""
     gap = space[texts.data]
@@ -115,7 +123,7 @@ def shingle_sets(texts: Texts, width: int) -> list[np.ndarray]:
     out = []
     for a, b in zip(first[:-1], first[1:]):
         if b - a >= width:
-            out.append(np.unique(rows[a:b - width + 1]))
+            out.append(distinct(rows[a:b - width + 1]))
         elif b > a:
             out.append(mix(np.sum(words[a:b] * _PLACE[:b - a], keepdims=True) + _PLACE[width + b - a]))
         else:

@@ -9,8 +9,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
-from esgcredit.llm.bytewords import LOWER, Texts, mix, text_slices, word_hashes, word_spans
+from esgcredit.llm.bytewords import LOWER, Texts, distinct, mix, text_slices, word_hashes, word_spans
 from esgcredit.llm.store import table
 
 #: Labelled documents that a chain learns from at most.
@@ -36,8 +37,11 @@ class Link(NamedTuple):
     weights: np.ndarray
 
 
-def word_bins(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct pairs of text number and hashed feature: whole words, and their first 4 to 6 bytes."""
+def word_bins(texts: Texts, used: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct pairs of text number and hashed feature: whole words, and their first 4 to 6 bytes.
+
+    ``used`` tells for each feature whether it matters; by default all do.
+    """
     starts, ends, owner = word_spans(texts, _GAP)
     padded = np.concatenate([LOWER[texts.data], np.zeros(8, np.uint8)])
     front = np.zeros(len(starts), np.uint64)
@@ -47,8 +51,10 @@ def word_bins(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     for size in STEMS:
         long_enough = ends - starts >= size
         parts.append((owner[long_enough], mix((front[long_enough] & np.uint64(2**(8 * size) - 1)) + np.uint64(size << 56))))
-    pairs = np.concatenate([o * BINS + (keys % np.uint64(BINS)).astype(np.int64) for o, keys in parts])
-    pairs = np.unique(pairs)
+    found = [(o, (keys % np.uint64(BINS)).astype(np.int64)) for o, keys in parts]
+    if used is not None:
+        found = [(o[used[bins]], bins[used[bins]]) for o, bins in found]
+    pairs = distinct(np.concatenate([o * BINS + bins for o, bins in found]))
     return pairs // BINS, pairs % BINS
 
 
@@ -134,21 +140,21 @@ def _probability(link: Link, owner: np.ndarray, found: np.ndarray, earlier: np.n
 def score_chain(docs: DataFrame, chain: list[Link], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The id and the probability of each category for every row; null counts as empty text."""
     names = [link.category for link in chain]
+    used = np.any([link.slots >= 0 for link in chain], axis=0)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts = [np.zeros((0, len(chain)))]
             for texts in text_slices(batch["text"]):
-                owner, found = word_bins(texts)
+                owner, found = word_bins(texts, used)
                 earlier = np.zeros((len(texts.bounds) - 1, 0))
                 for link in chain:
                     earlier = np.column_stack([earlier, _probability(link, owner, found, earlier)])
                 parts.append(earlier)
             yield pa.RecordBatch.from_arrays([batch["id"], *map(pa.array, np.concatenate(parts).T.copy())], ["id", *names])
 
-    kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        score, f"id {kind}, " + ", ".join(f"{name} double" for name in names)).withColumnRenamed("id", id_col)
+    schema = StructType([StructField("id", docs.schema[id_col].dataType), *[StructField(name, DoubleType()) for name in names]])
+    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(score, schema).withColumnRenamed("id", id_col)
 
 
 def _label_chain(spark: SparkSession, data_dir: str, docs: DataFrame) -> list[Link]:
@@ -165,7 +171,10 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that aren't toxic, by a chain learned from the labels in ``data_dir``.
 
-    Rows that repeat an id go or stay together; rows without an id are judged empty and stay.
+    Each row is judged by its own text, also where rows repeat an id or have none;
+    null counts as empty text.  Documents pass through the scoring whole, so
+    nothing is shuffled.
     """
-    scores = score_chain(docs, _label_chain(spark, data_dir, docs)).where(F.col("toxic") >= THRESHOLD).select("doc_id").distinct()
-    return docs.join(scores, "doc_id", "left_anti").select(docs.columns)
+    whole = docs.select(F.struct("*").alias("row"), "text")
+    scored = score_chain(whole, _label_chain(spark, data_dir, docs), id_col="row")
+    return scored.where(F.col("toxic") < THRESHOLD).select("row.*")

@@ -35,6 +35,20 @@ def test_toxicity_of_unseen_documents(labelled):
     assert all(r.toxic < toxicity.THRESHOLD for r in toxicity.score_chain(odd, chain).collect())
 
 
+def test_toxic_documents_are_dropped_whole(spark, labelled, tmp_path):
+    """Rows keep all their columns, clashing names and nulls included, and each is judged by its own text."""
+    labelled.select("doc_id", "quality", "toxic").write.parquet(f"{tmp_path}/labels.parquet")
+    odd = spark.createDataFrame([(None, None, 0, 0), (5, "", 1, 1), (5, "", 1, 1)], labelled.schema)
+    docs = labelled.union(odd).withColumnRenamed("quality", "row").withColumnRenamed("toxic", "id")
+    kept = toxicity.drop_toxic(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns
+    rows = kept.collect()
+    assert sum(not r.text for r in rows) == 3
+    clean, toxic = (labelled.where(f"toxic = {k}").count() for k in (0, 1))
+    assert sum(r.id == 0 for r in rows if r.text) > 0.98 * clean
+    assert sum(r.id == 1 for r in rows if r.text) < 0.02 * toxic
+
+
 def test_quality_of_unseen_documents(labelled):
     seen, unseen = labelled.where("doc_id < 600"), labelled.where("doc_id >= 600")
     classes = quality_score.fit_quality(seen, seen)
