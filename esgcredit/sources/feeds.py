@@ -34,10 +34,14 @@ def _elements_of_large(body: Column) -> Column:
     parsed on its own; null if the text isn't JSON.  A single element that is
     too large as well raises an error rather than getting lost."""
     texts = "array<string>"
-    members = F.from_json(body, "map<string,string>")
-    listed = F.coalesce(F.when(F.ltrim(body).startswith("["), F.from_json(body, texts)),
-                        *[F.from_json(F.try_element_at(members, F.lit(k)), texts) for k in ENVELOPE_KEYS],
-                        F.when(members.isNotNull(), F.array(body)))
+
+    def of_object(members: Column) -> Column:
+        return F.coalesce(*[F.from_json(F.try_element_at(members, F.lit(k)), texts) for k in ENVELOPE_KEYS],
+                          F.when(members.isNotNull(), F.array(body)))
+
+    # The object's members are a lambda's argument, so they are parsed once for all keys.
+    members = F.array(F.from_json(body, "map<string,string>"))
+    listed = F.when(F.ltrim(body).startswith("["), F.from_json(body, texts)).otherwise(F.get(F.transform(members, of_object), F.lit(0)))
     return F.transform(F.filter(listed, lambda e: F.ltrim(e).startswith("{")), F.parse_json)
 
 

@@ -283,7 +283,7 @@ def test_grid_folder_refuses_other_inputs(spark, tmp_path):
 def test_lists_beyond_the_size_of_one_variant(spark):
     """Made-up deliveries of about 140 MB, bare and in an envelope, lose no record."""
     from esgcredit.sources.feeds import feed_scan_stats
-    record = F.concat(F.lit('{"OrganizationNumber": "1", "Name": "'), F.repeat(F.lit("x"), 1_000_000), F.lit('"}'))
+    record = F.concat(F.lit('{"OrganizationNumber": "1", "Name": "'), F.repeat(F.lit("x"), (F.col("id") + 1_000_000).cast("int")), F.lit('"}'))
     listed = F.concat(F.lit("["), F.array_join(F.array_repeat(record, 140), ","), F.lit(", 7]"))
     for body in (listed, F.concat(F.lit('{"n": 1, "Items": '), listed, F.lit("}"))):
         docs = spark.range(1).select(F.lit("f").alias("file_name"), F.lit(0).alias("pos"), F.lit(T0).alias("received_at"), body.alias("body"))
