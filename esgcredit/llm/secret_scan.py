@@ -27,8 +27,13 @@ SAMPLE = 20_000
 #: Least log-likelihood ratio, per character pair and in all, of a random string.
 PER_PAIR, IN_ALL = 0.5, 15.0
 
-#: Weight of these general chances, in observed pairs.
+#: Weight of how common the followers are, in observed pairs.
 PRIOR = 5.0
+#: Share of the general chances, however many pairs were observed, in random and in ordinary strings.
+GENERAL = {True: 0.5, False: 0.2}
+#: Characters that ordinary strings treat alike, and how often one kind follows another there.
+KINDS = ("abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", "+/_=-")
+FOLLOWS = ((0.85, 0.03, 0.02, 0.10), (0.50, 0.37, 0.03, 0.10), (0.05, 0.03, 0.80, 0.12), (0.40, 0.15, 0.25, 0.20))
 
 _SPANS = "array<struct<start:int,rank:int,end:int,kind:string>>"
 
@@ -68,14 +73,25 @@ def _pairs(value: Column) -> Column:
     return F.transform(F.sequence(F.lit(1), F.length(value) - 1), lambda k: (code(k) - 1) * len(ALPHABET) + code(k + 1) - 1)
 
 
+def _ordinary(one: int, other: int) -> float:
+    """General chance that a character follows another in ordinary strings; signs are repeated, as in rulers."""
+    kind, follower = (next(k for k, members in enumerate(KINDS) if ALPHABET[place] in members) for place in (one, other))
+    if kind == follower == len(KINDS) - 1:
+        return FOLLOWS[kind][follower] * float(one == other)
+    return FOLLOWS[kind][follower] / len(KINDS[follower])
+
+
 def learn_random_strings(docs: DataFrame, text_col: str = "text", sample: int = SAMPLE) -> list[float]:
-    """Log-likelihood ratio of each pair of characters: random strings against ordinary identifiers.
+    """Log-likelihood ratio of each pair of characters: random strings against ordinary ones.
 
     Labelled strings come from a sample of the documents: values that a fixed
-    pattern marks as keys are random, words of letters, ``_`` and ``-`` are
-    ordinary.  Where a character has few followers, its chances lean on how common
-    the followers are, and besides on equal chances in random strings and on
-    repetition in ordinary ones.
+    pattern marks as keys are random, all other strings of six or more characters
+    are ordinary, with their digits and slashes.  Where a character has few
+    followers, its chances lean on how common the followers are.
+
+    No sample shows every kind of string, so both sides keep a share of general
+    chances: any character follows any other in random strings, while ordinary
+    ones go on with the same kind of character, and numbers in them have any digits.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     share = min(1.0, sample / max(1, docs.count()))
@@ -83,7 +99,10 @@ def learn_random_strings(docs: DataFrame, text_col: str = "text", sample: int =
     keys = [F.when(F.col("text").rlike(gate), F.filter(F.regexp_extract_all("text", F.lit(pattern), F.lit(group)),
                                                        lambda s: F.length(s) >= 16)).otherwise(F.array().cast("array<string>"))
             for gate, pattern, group, _ in PATTERNS.values()]
-    words = F.filter(F.split("text", r"[\x20\x09-\x0D.,!]+"), lambda s: s.rlike(r"^[A-Za-z_-]{6,}$"))
+    gate, assigned, *_ = PATTERNS["assign"]
+    rest = F.when(F.col("text").rlike(gate), F.regexp_replace("text", assigned, " ")).otherwise(F.col("text"))
+    words = F.filter(F.regexp_extract_all(rest, F.lit(r"[A-Za-z0-9+/_=-]{6,}"), F.lit(0)),
+                     lambda s: ~s.rlike(f"{PATTERNS['access'][0]}|{PATTERNS['hex'][0]}"))
     strings = docs.select(F.explode(F.array(F.struct(F.lit(True).alias("random"), F.concat(*keys).alias("values")),
                                             F.struct(F.lit(False).alias("random"), words.alias("values"))))).select("col.random", F.explode("col.values").alias("value"))
     counts = strings.select("random", F.explode(_pairs(F.col("value"))).alias("pair")).groupBy("random", "pair").count()
@@ -96,8 +115,8 @@ def learn_random_strings(docs: DataFrame, text_col: str = "text", sample: int =
         pairs = seen[random]
         after = [sum(pairs[k:k + size]) for k in range(0, size**2, size)]
         common = [(sum(pairs[k::size]) + 0.1) / (sum(after) + 0.1 * size) for k in range(size)]
-        other = lambda k: 1 / size if random else float(k // size == k % size)
-        return [(pairs[k] + PRIOR * (common[k % size] + other(k)) / 2) / (after[k // size] + PRIOR) for k in range(size**2)]
+        learned = [(pairs[k] + PRIOR * common[k % size]) / (after[k // size] + PRIOR) for k in range(size**2)]
+        return [(1 - GENERAL[random]) * learned[k] + GENERAL[random] * (1 / size if random else _ordinary(*divmod(k, size))) for k in range(size**2)]
 
     return [round(math.log(a / b), 4) for a, b in zip(chances(True), chances(False))]
 
