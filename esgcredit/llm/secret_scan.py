@@ -124,8 +124,8 @@ def learn_random_strings(docs: DataFrame, text_col: str = "text", sample: int =
 def secret_spans(text: Column, ratios: list[float]) -> Column:
     """Array of ``start, rank, end, kind`` by start, for all secrets of a text.
 
-    Matches of the fixed patterns always stay.  A string that overlaps none of
-    them is added as kind ``random`` if the model finds it random.
+    Matches of the fixed patterns always stay.  What they leave of other strings
+    is added as kind ``random`` where it is long enough and the model finds it random.
     """
     text = F.coalesce(text, F.lit(""))
     fixed = F.concat(*[_spans(text, kind, rank, rule) for rank, (kind, rule) in enumerate(PATTERNS.items())])
@@ -136,11 +136,20 @@ def secret_spans(text: Column, ratios: list[float]) -> Column:
         score = F.aggregate(pairs, F.lit(0.0), lambda total, pair: total + F.get(model, pair))
         return score >= F.greatest(F.lit(IN_ALL), PER_PAIR * (span["end"] - span["start"] - 1))
 
+    def free_parts(span: Column, taken: Column) -> Column:
+        def until(done: Column, end: Column) -> Column:
+            part = F.struct(done["at"].alias("start"), span["rank"].alias("rank"), end.alias("end"), span["kind"].alias("kind"))
+            return F.when(end - done["at"] >= CANDIDATE[3], F.array_append(done["parts"], part)).otherwise(done["parts"])
+        step = lambda done, other: F.struct(F.greatest(done["at"], other["end"]).alias("at"), until(done, other["start"]).alias("parts"))
+        touching = F.filter(taken, lambda other: (other["start"] < span["end"]) & (span["start"] < other["end"]))
+        return F.aggregate(touching, F.struct(span["start"].alias("at"), F.array().cast(_SPANS).alias("parts")), step,
+                           lambda done: until(done, span["end"]))
+
     def add(found: Column) -> Column:
-        free = F.filter(found["more"], lambda span: ~F.exists(found["fixed"], lambda other: (other["start"] < span["end"]) & (span["start"] < other["end"])))
+        free = F.flatten(F.transform(found["more"], lambda span: free_parts(span, found["fixed"])))
         return F.sort_array(F.concat(found["fixed"], F.filter(free, is_random)))
 
-    return _let(F.struct(fixed.alias("fixed"), _spans(text, "random", len(PATTERNS), CANDIDATE).alias("more")), add)
+    return _let(F.struct(F.sort_array(fixed).alias("fixed"), _spans(text, "random", len(PATTERNS), CANDIDATE).alias("more")), add)
 
 
 def find_secrets(docs: DataFrame, text_col: str = "text", ratios: list[float] | None = None) -> DataFrame:
