@@ -28,8 +28,8 @@ def find_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_
     """Group documents whose word-shingle sets have a Jaccard similarity of ``percent`` / 100 or more.
 
     Returns one row per row of ``docs``: the id, ``n_shingles``, ``component_id``
-    (smallest id reachable through links, itself included) and ``kept`` (whether
-    the row's id is that smallest one).
+    (smallest id of the texts reachable through links, itself included) and
+    ``kept`` (whether the row is the first of its component by id).
 
     Texts with equal sets are one node.  Nodes that share a band of registers
     meet at their bucket's smallest node, the hub.  Each node is first compared
@@ -39,17 +39,24 @@ def find_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_
     is expanded into rows of pairs.
 
     Null and empty texts have no shingles and link with nothing.  Rows without
-    an id are returned unlinked, with a null component, and are kept.  Rows that
-    repeat an id are judged one by one.  Other columns are ignored.
+    an id are returned unlinked, with a null component, and are kept.  Different
+    texts with one id are judged one by one.  Other columns are ignored.
     """
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    rows = stored(texts.select("id", "text").mapInArrow(_sketcher(width), _schema(texts, "n_shingles long, set_key binary, registers binary")),
+    return _judge(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), width, percent).select(
+        F.col("id").alias(id_col), "n_shingles", "component_id", "kept")
+
+
+def _judge(texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """``find_near_duplicates`` for ``id, text``, with ``text_key``, which tells texts with one id apart."""
+    texts = texts.select("id", F.xxhash64("text").alias("text_key"), "text")
+    rows = stored(texts.mapInArrow(_sketcher(width), _schema(texts, "text_key long, n_shingles long, set_key binary, registers binary")),
                   "sketches")
     nodes = stored(rows.where("id is not null and n_shingles > 0").groupBy("set_key").agg(
-        F.min("id").alias("node"), F.first("n_shingles").alias("n"), F.first("registers").alias("registers")), "nodes")
+        F.min(F.struct("id", "text_key")).alias("first"), F.first("n_shingles").alias("n"), F.first("registers").alias("registers")
+    ).withColumn("node", F.monotonically_increasing_id()), "nodes")
     meetings = _meetings(nodes)
-    wanted = meetings.select(F.col("node").alias("id")).distinct()
-    texts = stored(_likely(texts, wanted).join(wanted, "id"), "texts")
+    wanted = stored(meetings.select("node").distinct().join(nodes.select("node", "first.*"), "node"), "wanted")
+    texts = stored(_likely(texts, wanted).join(wanted, ["id", "text_key"]).select("node", "text"), "texts")
 
     hubs = meetings.where("node <> hub").select(F.col("hub").alias("a"), F.col("node").alias("b"))
     best = _sift(hubs, nodes, percent).groupBy("b").agg(F.max_by("a", "estimate").alias("a")).select("a", "b")
@@ -58,11 +65,14 @@ def find_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_
     links = links.union(_remaining_links(meetings, found, nodes, texts, width, percent))
     found = stored(connected_components(links), "components")
 
-    groups = stored(nodes.join(found, "node", "left").select("set_key", F.coalesce("component", "node").alias("component")), "groups")
-    linked = rows.where("id is not null and n_shingles > 0").join(groups, "set_key").select("id", "n_shingles", "component")
-    alone = rows.where("id is null or n_shingles = 0").select("id", "n_shingles", F.col("id").alias("component"))
-    return linked.union(alone).select(F.col("id").alias(id_col), "n_shingles", F.col("component").alias("component_id"),
-                                      F.coalesce(F.col("id") == F.col("component"), F.lit(True)).alias("kept"))
+    members = found.join(nodes.select("node", "first"), "node")
+    firsts = members.groupBy("component").agg(F.min("first").alias("chosen"))
+    groups = nodes.join(found.join(firsts, "component").select("node", "chosen"), "node", "left")
+    groups = stored(groups.select("set_key", F.coalesce("chosen", "first").alias("chosen")), "groups")
+    linked = rows.where("id is not null and n_shingles > 0").join(groups, "set_key").select(
+        "id", "text_key", "n_shingles", F.col("chosen.id").alias("component_id"), (F.struct("id", "text_key") == F.col("chosen")).alias("kept"))
+    alone = rows.where("id is null or n_shingles = 0").select("id", "text_key", "n_shingles", F.col("id").alias("component_id"), F.lit(True).alias("kept"))
+    return linked.union(alone)
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -70,8 +80,9 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
 
     Repeated rows stay once; rows without an id stay.
     """
-    kept = find_near_duplicates(docs, width, percent).where("doc_id is not null").groupBy("doc_id").agg(F.bool_or("kept").alias("kept"))
-    known = docs.join(kept.where("kept").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    kept = _judge(docs.select(F.col("doc_id").alias("id"), "text"), width, percent).where("id is not null and kept")
+    kept = kept.select(F.col("id").alias("doc_id"), F.col("text_key").alias("__text_key"))
+    known = docs.withColumn("__text_key", F.xxhash64("text")).join(kept, ["doc_id", "__text_key"], "left_semi").dropDuplicates(["doc_id", "text"])
     return known.select(docs.columns).union(docs.where("doc_id is null"))
 
 
@@ -106,8 +117,8 @@ def _sketcher(width: int):
                     sizes.append(len(found))
                     keys.append(_set_key(found))
                     registers.append(set_sketch.sketch(found, family) if len(found) else None)
-            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
-                                              pa.array(registers, pa.binary())], ["id", "n_shingles", "set_key", "registers"])
+            yield pa.RecordBatch.from_arrays([batch["id"], batch["text_key"], pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
+                                              pa.array(registers, pa.binary())], ["id", "text_key", "n_shingles", "set_key", "registers"])
     return run
 
 
@@ -148,9 +159,9 @@ def _sift(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
 
 def _confirm(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Pairs whose full shingle sets reach the threshold."""
-    kind = texts.schema["id"].dataType.simpleString()
+    kind = texts.schema["node"].dataType.simpleString()
     for side in ("a", "b"):
-        pairs = pairs.join(texts.select(F.col("id").alias(side), F.col("text").alias(f"t_{side}")), side)
+        pairs = pairs.join(texts.select(F.col("node").alias(side), F.col("text").alias(f"t_{side}")), side)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -168,7 +179,7 @@ def _remaining_links(meetings: DataFrame, found: DataFrame, nodes: DataFrame, te
     Nodes outside their hub's component (probes) are compared with all nodes of
     the hub.  Both are dealt over blocks of bounded size by a hash of the node.
     """
-    kind = texts.schema["id"].dataType.simpleString()
+    kind = texts.schema["node"].dataType.simpleString()
     for column in ("node", "hub"):
         meetings = meetings.join(found.select(F.col("node").alias(column), F.col("component").alias(f"{column}_in")), column, "left")
     placed = stored(meetings.select("hub", "node", F.coalesce("node_in", "node").alias("at"),
@@ -182,7 +193,7 @@ def _remaining_links(meetings: DataFrame, found: DataFrame, nodes: DataFrame, te
     dealt = dealt.where("probe").select("hub", "node", "at", "probe", mine("rows", 1).alias("i"), every("columns").alias("j")).union(
         dealt.select("hub", "node", "at", F.lit(False), every("rows"), mine("columns", 2)))
     dealt = dealt.withColumn("i", F.explode("i")).withColumn("j", F.explode("j"))
-    dealt = dealt.join(nodes.select("node", "n", "registers"), "node").join(texts.withColumnRenamed("id", "node"), "node")
+    dealt = dealt.join(nodes.select("node", "n", "registers"), "node").join(texts, "node")
 
     def run(block: pa.Table) -> pa.Table:
         block = block.combine_chunks()
