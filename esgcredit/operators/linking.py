@@ -107,24 +107,18 @@ def link_candidates(ticker_map: DataFrame, listings: DataFrame, top_n: int = 5,
     postings = lst.select("symbol", F.explode("ltok").alias("token"))
     token_df = postings.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
     frequent = token_df.where(F.col("df") > frequent_token_listings).select("token")
-    # The frequent-token list is bounded by postings / threshold.
-    frequent_tokens = [r.token for r in frequent.collect()]
-    freq_arr = F.array(*[F.lit(t) for t in frequent_tokens]).cast("array<string>")
 
     issuer_tok = issuers.select("organization_number", F.explode("itok").alias("token"))
-    rare_post = postings.where(~F.col("token").isin(frequent_tokens)) if frequent_tokens else postings
-    rare_pairs = issuer_tok.join(rare_post, "token").select("organization_number", "symbol").distinct()
-
-    pairs = rare_pairs
-    if frequent_tokens:
-        sig = lst.select("symbol", F.array_sort(F.array_intersect("ltok", freq_arr)).alias("sig")) \
-            .where(F.size("sig") > 0)
-        w = Window.partitionBy("sig").orderBy("symbol")
-        sig_top = sig.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= top_n).drop("_r")
-        sig_tok = sig_top.select("symbol", F.explode("sig").alias("token"))
-        freq_pairs = (issuer_tok.where(F.col("token").isin(frequent_tokens))
-                      .join(sig_tok, "token").select("organization_number", "symbol").distinct())
-        pairs = rare_pairs.unionByName(freq_pairs).distinct()
+    rare_pairs = (issuer_tok.join(postings.join(frequent, "token", "left_anti"), "token")
+                  .select("organization_number", "symbol"))
+
+    sig = (lst.select("symbol", "ltok", F.explode("ltok").alias("token")).join(frequent, "token", "left_semi")
+           .groupBy("symbol", "ltok").agg(F.array_sort(F.collect_set("token")).alias("sig")))
+    w = Window.partitionBy("sig").orderBy("symbol")
+    sig_top = sig.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= top_n).drop("_r")
+    sig_tok = sig_top.select("symbol", F.explode("sig").alias("token"))
+    freq_pairs = issuer_tok.join(sig_tok, "token").select("organization_number", "symbol")
+    pairs = rare_pairs.unionByName(freq_pairs).distinct()
 
     scored = (pairs.join(issuers, "organization_number").join(lst, "symbol")
               .withColumn("overlap", overlap(F.col("itok"), F.col("ltok"))))

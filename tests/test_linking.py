@@ -173,3 +173,14 @@ def test_link_candidates_frequent_token_split_is_exact(spark, tables):
     direct = L.link_candidates(t.ticker_map, t.listings, frequent_token_listings=10 ** 9)
     split = L.link_candidates(t.ticker_map, t.listings, frequent_token_listings=2)
     assert Counter(tuple(r) for r in direct.collect()) == Counter(tuple(r) for r in split.collect())
+
+
+def test_frequent_tokens_stay_out_of_the_plan(spark):
+    listings = spark.createDataFrame([(f"S{k}", f"common{k % 3} shared name{k}", "CPH", "EQUITY") for k in range(30)],
+                                     "symbol string, shortname string, exchange string, quote_type string")
+    issuers = spark.createDataFrame([(1, "7", "Common1 Shared", ""), (2, "8", "name4", "")],
+                                    "entry_no long, organization_number string, issuer_name string, yahoo_ticker string")
+    found = L.link_candidates(issuers, listings, frequent_token_listings=5)
+    assert "shared" not in found._jdf.queryExecution().analyzed().toString()
+    assert {(r.organization_number, r.rank, r.symbol, r.overlap) for r in found.collect()} == {
+        ("7", 1, "S1", 100), ("7", 2, "S10", 100), ("7", 3, "S13", 100), ("7", 4, "S16", 100), ("7", 5, "S19", 100), ("8", 1, "S4", 100)}
