@@ -14,8 +14,9 @@ from esgcredit.llm.bytewords import mix, shingle_sets, text_slices
 from esgcredit.llm.components import connected_components
 from esgcredit.llm.store import stored, table
 
-BANDS = 32
-BAND_SIZE = 8
+REGISTERS = 256
+#: Greatest chance that a pair exactly at the threshold shares no band.
+MISSED = 1e-5
 #: A pair goes on to the exact check unless its registers speak against the threshold by this log-likelihood.
 MARGIN = 14.0
 FILTER_BITS = 2**23
@@ -54,7 +55,7 @@ def _judge(texts: DataFrame, width: int, percent: int) -> DataFrame:
     nodes = stored(rows.where("id is not null and n_shingles > 0").groupBy("set_key").agg(
         F.min(F.struct("id", "text_key")).alias("first"), F.first("n_shingles").alias("n"), F.first("registers").alias("registers")
     ).withColumn("node", F.monotonically_increasing_id()), "nodes")
-    meetings = _meetings(nodes)
+    meetings = _meetings(nodes, band_size(percent))
     wanted = stored(meetings.select("node").distinct().join(nodes.select("node", "first.*"), "node"), "wanted")
     texts = stored(_likely(texts, wanted).join(wanted, ["id", "text_key"]).select("node", "text"), "texts")
 
@@ -91,6 +92,12 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_near_duplicates(table(spark, data_dir, "documents"), width=3, percent=85)
 
 
+def band_size(percent: int) -> int:
+    """Most registers a band may have for so few pairs at the threshold to be missed."""
+    same = set_sketch.least_agreement(percent / 100)
+    return max((size for size in range(1, REGISTERS + 1) if (1 - same**size) ** (REGISTERS // size) <= MISSED), default=1)
+
+
 def _likely(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """Leave out most rows whose id isn't wanted, before they are shuffled.
 
@@ -109,7 +116,7 @@ def _schema(texts: DataFrame, rest: str) -> str:
 
 def _sketcher(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        family = set_sketch.hash_family(BANDS * BAND_SIZE)
+        family = set_sketch.hash_family(REGISTERS)
         for batch in batches:
             sizes, keys, registers = [], [], []
             for texts in text_slices(batch["text"]):
@@ -127,11 +134,11 @@ def _set_key(found: np.ndarray) -> bytes:
     return b"".join(np.sum(mix(found + np.uint64(k)), dtype=np.uint64).tobytes() for k in (1, 2))
 
 
-def _meetings(nodes: DataFrame) -> DataFrame:
+def _meetings(nodes: DataFrame, size: int) -> DataFrame:
     """``hub, node`` for the nodes that share a band with a smaller node, and for these hubs themselves."""
     bands = nodes.select("node", F.posexplode(F.transform(
-        F.sequence(F.lit(0), F.lit(BANDS - 1)),
-        lambda k: F.xxhash64(k, F.substring("registers", k * BAND_SIZE + 1, F.lit(BAND_SIZE))))).alias("band", "bucket")
+        F.sequence(F.lit(0), F.lit(REGISTERS // size - 1)),
+        lambda k: F.xxhash64(k, F.substring("registers", k * size + 1, F.lit(size))))).alias("band", "bucket")
     ).select("node", "bucket")
     shared = bands.groupBy("bucket").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last")
     return stored(bands.join(shared.select("bucket", "hub"), "bucket").select("hub", "node").distinct(), "meetings")

@@ -43,6 +43,11 @@ def _larger(x: np.ndarray) -> np.ndarray:
     return -np.log1p(-np.clip(x, 0, 1) * (BASE - 1) / BASE) / _LN
 
 
+def least_agreement(similarity: float) -> float:
+    """Chance that a register is equal in two sets of that Jaccard similarity, where one holds the other (the least for any sizes)."""
+    return float(1 - _larger(np.array(1 - similarity)))
+
+
 def log_likelihood(more: np.ndarray, less: np.ndarray, same: np.ndarray, share: np.ndarray,
                    similarity: np.ndarray) -> np.ndarray:
     """Log-likelihood of a Jaccard similarity, given how many registers are larger, smaller and equal.
