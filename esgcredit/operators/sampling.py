@@ -106,6 +106,12 @@ def random_oversample(train: DataFrame, seed: int = 42, label: str = "risk_class
     return base.unionByName(extra)
 
 
+def oversampled_rows(train: DataFrame, seed: int = 42, label: str = "risk_class_3", key=KEY) -> DataFrame:
+    """The rows of ``random_oversample`` with all their columns; ``copy`` numbers a row's repeats from 1."""
+    repeats = random_oversample(train, seed, label, key).groupBy(*key).agg(F.count(F.lit(1)).cast("int").alias("_n"))
+    return train.join(repeats, list(key)).withColumn("copy", F.explode(F.sequence(F.lit(1), "_n"))).drop("_n")
+
+
 def balanced_weights(train: DataFrame, label: str = "risk_class_3", key=KEY) -> DataFrame:
     """Weight n / (k * n_c) for every training row (k observed classes)."""
     counts = train.groupBy(label).agg(F.count(F.lit(1)).alias("_nc"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from esgcredit.operators import preprocess as Pre
 from esgcredit.operators import sampling as Smp
 from esgcredit.operators import evaluation as E
-from esgcredit.operators.models import RunModel, fit_run_model
+from esgcredit.operators.models import RunModel, TrainingSet, fit_on, fit_run_model
 from esgcredit.plans import experiments as X
 from esgcredit.plans.pipeline import CreditData
 from esgcredit.presets import FEATURE_SETS, MODEL_NAMES, PROB_COLUMNS, SPLIT_TYPES
@@ -106,14 +106,14 @@ def logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _run(spark: SparkSession, data_dir: str, job: str, model_name: str, seed: int, split_type: str,
-         feature_set: str, params: dict | None = None) -> tuple[RunModel, DataFrame]:
+         feature_set: str, params: dict | None = None, treatment: str = "balanced") -> tuple[RunModel, DataFrame]:
     if split_type.endswith("_split"):
         split_type = split_type[: -len("_split")]
     if model_name not in MODEL_NAMES:
         raise ValueError(f"unknown model: {model_name}")
     table = _materialized_table(spark, data_dir, job)
     key = X.RunKey(seed, split_type, feature_set, model_name)
-    model, _, preds = X.run_once(table, key, params)
+    model, _, preds = X.run_once(table, key, params, treatment=treatment)
     return model, preds
 
 
@@ -147,10 +147,10 @@ def predict(spark: SparkSession, data_dir: str, model_name: str = "logistic_regr
 
 def fit_run_model_summary(spark: SparkSession, data_dir: str, model_name: str = "logistic_regression",
                           seed: int = 42, split_type: str = "stratified",
-                          feature_set: str = "esg_financial_enriched") -> DataFrame:
+                          feature_set: str = "esg_financial_enriched", treatment: str = "balanced") -> DataFrame:
     """What one run's fitted stages learned from its training rows: per
     feature the median, and for scaled models the mean and scale."""
-    model, _ = _run(spark, data_dir, "fit_run_model", model_name, seed, split_type, feature_set)
+    model, _ = _run(spark, data_dir, "fit_run_model", model_name, seed, split_type, feature_set, treatment=treatment)
     stages = model.prep.stages
     medians = stages[0].getOrDefault(stages[0].values)
     scaler = stages[1] if len(stages) > 2 else None
@@ -165,12 +165,9 @@ def feature_importance(spark: SparkSession, data_dir: str, seed: int = 42, split
     """Importances of every model of one run configuration, ranked."""
     table = _materialized_table(spark, data_dir, "feature_importance")
     split = X.split_table(X.with_row_index(table), split_type, seed)
-    train = split.where(~F.col("is_test")).cache()
-    rows = []
-    for name in MODEL_NAMES:
-        model = fit_run_model(train, name, FEATURE_SETS[feature_set], seed=seed)
-        rows += [(name, f, v) for f, v in model.importances()]
-    train.unpersist()
+    with TrainingSet(split.where(~F.col("is_test")), FEATURE_SETS[feature_set], seed) as training:
+        rows = [(name, f, v) for name in MODEL_NAMES
+                for f, v in fit_on(training, name, training.features, seed).importances()]
     imp = spark.createDataFrame(rows, "model_name string, feature string, importance double")
     from pyspark.sql import Window
     w = Window.partitionBy("model_name").orderBy(F.desc("importance"), F.asc("feature"))
@@ -203,21 +200,22 @@ def model_store(spark: SparkSession, data_dir: str, model_name: str = "logistic_
 
 
 def run_experiment_grid(spark: SparkSession, data_dir: str, params: dict | None = None,
-                        parallelism: int = 4) -> DataFrame:
+                        parallelism: int = 6, treatment: str = "balanced") -> DataFrame:
     """Forty runs with seed 42: both splits x five feature sets x four models.
     Stores splits, predictions, metrics, importances and models; writes the
     top ten runs by macro F1."""
     table = _materialized_table(spark, data_dir, "run_experiment_grid")
     out = job_path(spark, "run_experiment_grid")
     metrics = X.run_grid(spark, table, out, [42], SPLIT_TYPES, tuple(FEATURE_SETS), MODEL_NAMES, params,
-                         save_models=True, parallelism=parallelism, resume=False)
+                         save_models=True, parallelism=parallelism, resume=False, treatment=treatment)
     top = metrics.orderBy(F.desc("f1_macro"), F.asc("run_file")).limit(10)
     sinks.write_parquet(top, f"{out}/top_runs")
     return metrics.select("split_type", "feature_set", "model_name", "seed", *E.METRICS, "train_rows", "test_rows")
 
 
 def run_repeated_seed_grid(spark: SparkSession, data_dir: str, seed_start: int = 0, n_seeds: int = 10,
-                           params: dict | None = None, parallelism: int = 4, out_dir: str | None = None) -> DataFrame:
+                           params: dict | None = None, parallelism: int = 6, out_dir: str | None = None,
+                           treatment: str = "balanced") -> DataFrame:
     """The forty-run grid for each seed.  Writes the seed summary and the
     reclassification tables from the stored predictions.
 
@@ -228,7 +226,7 @@ def run_repeated_seed_grid(spark: SparkSession, data_dir: str, seed_start: int =
     out = out_dir or job_path(spark, "run_repeated_seed_grid")
     seeds = list(range(seed_start, seed_start + n_seeds))
     metrics = X.run_grid(spark, table, out, seeds, SPLIT_TYPES, tuple(FEATURE_SETS), MODEL_NAMES, params,
-                         parallelism=parallelism, resume=True)
+                         parallelism=parallelism, resume=True, treatment=treatment)
     preds = spark.read.parquet(f"{out}/predictions")
     sinks.write_parquet(E.seed_summary(preds), f"{out}/seed_summary")
     per_seed = E.reclassification(preds)
