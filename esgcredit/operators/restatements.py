@@ -21,7 +21,7 @@ def esg_restatements(esg_feed: DataFrame) -> DataFrame:
     last are minima and maxima over arrival order, so an issuer with very many
     records is reduced before it is shuffled.
     """
-    records = C.esg_with_issuer(feed_records(esg_feed.dropDuplicates()))
+    records = C.esg_with_issuer(feed_records(esg_feed.dropDuplicates(), texts=False))
     typed = {key: (parse_number if kind == "measure" else parse_flag)(J.text_col(key)).cast("double").alias(f"v{i}")
              for i, (key, _, kind) in enumerate(ESG_FEATURES)}
     versions = records.select("organization_number", C.period_year([J.text_col(k) for k in ESG_PERIOD_DATE_KEYS]).alias("period_year"),

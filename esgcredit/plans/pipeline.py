@@ -61,11 +61,11 @@ class CreditData:
     # -- feeds ------------------------------------------------------------
     @cached_property
     def rating_records(self) -> DataFrame:
-        return self._stage("rating_records", lambda: feed_records(self.tables.rating_feed))
+        return self._stage("rating_records", lambda: feed_records(self.tables.rating_feed, texts=False))
 
     @cached_property
     def esg_records(self) -> DataFrame:
-        return self._stage("esg_records", lambda: feed_records(self.tables.esg_feed))
+        return self._stage("esg_records", lambda: feed_records(self.tables.esg_feed, texts=False))
 
     # -- curation ---------------------------------------------------------
     @cached_property

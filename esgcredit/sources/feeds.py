@@ -29,31 +29,33 @@ def _is_object(v: Column) -> Column:
     return F.schema_of_variant(v).startswith("OBJECT")
 
 
-def _elements_of_large(body: Column) -> Column:
-    """Elements of a list or envelope that is too large for one variant, each
-    parsed on its own; null if the text isn't JSON.  A single element that is
-    too large as well raises an error rather than getting lost."""
-    texts = "array<string>"
+def _elements(body: Column, kind: str) -> Column:
+    """Elements of a list document or of an object's first envelope list, read one
+    by one as ``kind``; null without such a list.  Keys are asked for one at a
+    time, so a string that holds a list's text never passes for a list."""
+    envelope = [F.from_json(body, f"struct<`{k}` array<{kind}>>")[k] for k in ENVELOPE_KEYS]
+    return F.when(F.ltrim(body).startswith("["), F.from_json(body, f"array<{kind}>")).otherwise(F.coalesce(*envelope))
 
-    def of_object(members: Column) -> Column:
-        return F.coalesce(*[F.from_json(F.try_element_at(members, F.lit(k)), texts) for k in ENVELOPE_KEYS],
-                          F.when(members.isNotNull(), F.array(body)))
 
-    # The object's members are a lambda's argument, so they are parsed once for all keys.
-    members = F.array(F.from_json(body, "map<string,string>"))
-    listed = F.when(F.ltrim(body).startswith("["), F.from_json(body, texts)).otherwise(F.get(F.transform(members, of_object), F.lit(0)))
-    return F.transform(F.filter(listed, lambda e: F.ltrim(e).startswith("{")), F.parse_json)
+def _elements_of_large(body: Column) -> Column:
+    """Objects in a document that is too large for one variant, each parsed on its
+    own; null if the text isn't JSON.  A single record of that size raises an
+    error rather than getting lost."""
+    is_json = F.ltrim(body).startswith("{") & F.json_object_keys(body).isNotNull()
+    listed = F.coalesce(_elements(body, "variant"), F.when(is_json, F.array(F.parse_json(body))))
+    return F.filter(listed, _is_object)
 
 
 def parse_documents(feed: DataFrame) -> DataFrame:
     """Parse each document once and list the records it yields.
 
+    Set ``spark.sql.variant.allowDuplicateKeys`` (``build_session`` does), so that a
+    repeated key keeps its last value instead of making a document unreadable.
+
     Adds ``doc`` (variant; null if not JSON or too large for one), ``records``
     (array of variant objects), ``unparsable`` (not JSON) and
     ``body_is_record`` (the document itself is the one record).
     """
-    # A repeated key keeps its last value instead of making the document unreadable.
-    feed.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     doc = F.try_parse_json(F.col("body"))
     as_list = F.try_variant_get(F.col("doc"), "$", "array<variant>")
     envelope = F.coalesce(*[F.try_variant_get(F.col("doc"), f"$['{k}']", "array<variant>")
@@ -72,21 +74,24 @@ def parse_documents(feed: DataFrame) -> DataFrame:
             .drop("_large"))
 
 
-def feed_records(feed: DataFrame) -> DataFrame:
-    """One row per record: file_name, pos, item, received_at, rec (variant),
-    record (JSON text; the document verbatim when it is the record)."""
+def feed_records(feed: DataFrame, texts: bool = True) -> DataFrame:
+    """One row per record: file_name, pos, item, received_at, rec (variant) and,
+    with ``texts``, record (JSON text with its keys in delivered order; the
+    document verbatim when it is the record)."""
     parsed = parse_documents(feed)
+    records = F.transform("records", lambda v: F.struct(v.alias("rec")))
+    if texts:
+        # Variants sort their keys, so the text of a listed record is read from the document again.
+        listed = F.zip_with(_elements(F.col("body"), "variant"), _elements(F.col("body"), "string"),
+                            lambda v, t: F.struct(v.alias("v"), t.alias("t")))
+        listed = F.transform(F.filter(listed, lambda e: _is_object(e["v"])), lambda e: F.struct(e["v"].alias("rec"), e["t"].alias("record")))
+        records = F.when(F.col("body_is_record"), F.array(F.struct(F.col("doc").alias("rec"), F.col("body").alias("record")))).when(
+            F.size("records") > 0, listed)
     # The outer form keeps Spark from inferring a "has records" filter and
     # pushing the whole parse below the input's repartition (it would then
     # run twice, the first time in the scan's few tasks).
-    # Only a document that is itself the record takes its text along, so a
-    # long list isn't copied once for each of its elements.
-    exploded = parsed.select(
-        "file_name", "pos", "received_at", F.when(F.col("body_is_record"), F.col("body")).alias("whole"),
-        F.posexplode_outer("records").alias("item", "rec")).where(F.col("item").isNotNull())
-    return exploded.select(
-        "file_name", "pos", F.col("item").cast("int").alias("item"), "received_at", "rec",
-        F.coalesce("whole", F.to_json("rec")).alias("record"))
+    exploded = parsed.select("file_name", "pos", "received_at", F.posexplode_outer(records).alias("item", "r")).where(F.col("item").isNotNull())
+    return exploded.select("file_name", "pos", F.col("item").cast("int").alias("item"), "received_at", "r.*")
 
 
 def feed_scan(feed: DataFrame) -> DataFrame:

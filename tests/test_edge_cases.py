@@ -290,3 +290,16 @@ def test_lists_beyond_the_size_of_one_variant(spark):
         stats = feed_scan_stats(docs).first()
         assert (stats.records, stats.unparsable, stats.no_record) == (140, 0, 0)
     assert feed_records(docs).select("item", F.length("record").alias("n")).where("n > 1000000").count() == 140
+
+
+def test_record_texts_keep_their_keys_and_strings_stay_strings(spark):
+    """Made-up deliveries: a string that holds a list isn't an envelope, at any size."""
+    from esgcredit.sources import feeds
+    bodies = ['[{"b": 1, "OrganizationNumber": "x", "a": 2}, 3, "{}"]', '{"Data": "[{\\"a\\":1}]", "b": 2}',
+              '{"z": 1, "Data": {"q": 1}, "items": [{"d": 1, "c": [2]}, "{\\"t\\":1}"]}']
+    docs = feed(spark, bodies)
+    rows = sorted((r.pos, r.item, r.record.replace(" ", "")) for r in feed_records(docs).collect())
+    assert rows == [(0, 0, '{"b":1,"OrganizationNumber":"x","a":2}'), (1, 0, '{"Data":"[{\\"a\\":1}]","b":2}'), (2, 0, '{"d":1,"c":[2]}')]
+    large = docs.select("pos", F.posexplode(feeds._elements_of_large(F.col("body"))).alias("item", "rec")).select("pos", "item", F.to_json("rec").alias("t"))
+    usual = feed_records(docs, texts=False).select("pos", "item", F.to_json("rec").alias("t"))
+    assert sorted(map(tuple, large.collect())) == sorted(map(tuple, usual.collect()))
