@@ -22,6 +22,7 @@ from esgcredit.plans.pipeline import CreditData, validate_modelling_table
 from esgcredit.presets import ESG_FEATURES, FEATURE_SETS
 from esgcredit.session import job_path
 from esgcredit.sources import sinks
+from esgcredit.sources.exchange import read_json_list, write_json_list
 from esgcredit.sources.feeds import feed_scan_stats
 from esgcredit.sources.feeds import feed_scan as scan_feed
 from esgcredit.sources.tables import Tables
@@ -268,9 +269,8 @@ def enrich_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     ratio coverage report."""
     d = CreditData(spark, data_dir)
     path = job_path(spark, "enrich_panel")
-    table = validate_modelling_table(d.modelling_table)
-    sinks.write_parquet(table, f"{path}/modelling_table", order=["organization_number", "period_year"])
-    written = spark.read.parquet(f"{path}/modelling_table")
+    sinks.write_parquet(d.modelling_table, f"{path}/modelling_table", order=["organization_number", "period_year"])
+    written = validate_modelling_table(spark.read.parquet(f"{path}/modelling_table"))
     sinks.write_json_lines(Q.enrichment_coverage(written), f"{path}/ratio_coverage")
     return written
 
@@ -335,10 +335,9 @@ def profile_modelling_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_ticker_map_template(spark: SparkSession, data_dir: str) -> DataFrame:
     d = CreditData(spark, data_dir)
     path = job_path(spark, "build_ticker_map_template")
-    sinks.write_json_lines(L.link_template(d.panel), f"{path}/ticker_map",
-                           order=[F.col("issuer_name").asc_nulls_first(), "organization_number"])
-    return spark.read.json(f"{path}/ticker_map",
-                           schema="organization_number string, issuer_name string, yahoo_ticker string, notes string")
+    template = L.link_template(d.panel)
+    write_json_list(template, f"{path}/ticker_map", [F.col("issuer_name").asc_nulls_first(), "organization_number"])
+    return read_json_list(spark, f"{path}/ticker_map", template.schema)
 
 
 def link_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -352,7 +351,7 @@ def link_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _write_map(spark: SparkSession, job: str, updated: DataFrame) -> DataFrame:
     path = job_path(spark, job)
-    sinks.write_json_lines(updated.drop("outcome"), f"{path}/ticker_map", order=["entry_no"])
+    write_json_list(updated.drop("outcome"), f"{path}/ticker_map", ["entry_no"])
     counts = L.outcome_counts(updated)
     total = updated.agg(F.count(F.lit(1)).alias("n")).select(F.lit("total").alias("outcome"), "n")
     sinks.write_json_lines(counts.unionByName(total), f"{path}/outcome_counts")
