@@ -225,7 +225,7 @@ CURATED_COLUMNS = ("OrganizationNumber", "Name", "From", "To", *CURATED_RATING_C
                    *ESG_FEATURE_KEYS)
 
 
-def _curated_select(joined: DataFrame, keep_arrival: bool) -> DataFrame:
+def curated_layout(joined: DataFrame, keep_arrival: bool) -> DataFrame:
     extra = [F.col(c) for c in ARRIVAL_ORDER] if keep_arrival else []
     return joined.select(
         *extra,
@@ -255,7 +255,7 @@ def curated_rows(esg_records: DataFrame, rating_records: DataFrame, strict: bool
     a newer record without a step still decides the issuer's rating.
     """
     joined = esg_with_issuer(esg_records).join(latest_rating(rating_records), "organization_number")
-    out = _curated_select(joined, keep_arrival)
+    out = curated_layout(joined, keep_arrival)
     return target_filter(out, strict) if apply_filter else out
 
 
@@ -267,4 +267,4 @@ def curated_per_issuer(esg_records: DataFrame, rating_records: DataFrame,
     # Exact repeats of the winning record collapse to one row.
     esg = esg.dropDuplicates(["organization_number", *RECORD_ID])
     joined = esg.join(latest_rating(rating_records), "organization_number")
-    return target_filter(_curated_select(joined, False), strict)
+    return target_filter(curated_layout(joined, False), strict)
