@@ -20,8 +20,10 @@ MISSED = 1e-5
 #: A pair goes on to the exact check unless its registers speak against the threshold by this log-likelihood.
 MARGIN = 14.0
 FILTER_BITS = 2**23
-#: Most probes and other nodes of a hub, on average, that one block compares.
-PROBES, TARGETS = 256, 1024
+#: Most probes and other nodes of a bucket, on average, that one block compares, and the most shingles of either.
+PROBES, TARGETS, SHINGLES = 256, 1024, 2**21
+#: Rounds with hubs go on while one finds links for at least this share of the nodes that still wait.
+WORTHWHILE = 0.1
 
 
 def find_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id",
@@ -33,11 +35,12 @@ def find_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_
     ``kept`` (whether the row is the first of its component by id).
 
     Texts with equal sets are one node.  Nodes that share a band of registers
-    meet at their bucket's smallest node, the hub.  Each node is first compared
-    with its most similar hub, which joins large groups in one step.  Then the
-    nodes that are not in their hub's component are compared with all others
-    they met there, block by block, so no candidate link is lost and no group
-    is expanded into rows of pairs.
+    meet in a bucket.  Its hub is the node that meets most others, such as the
+    original of many copies.  Each node is compared with its most similar hub,
+    which joins large groups in one step; this is repeated with other hubs while
+    it links many.  In the few buckets that then still hold several components,
+    nodes of different components are compared block by block, each pair once.
+    So no candidate link is lost and no group is expanded into rows of pairs.
 
     Null and empty texts have no shingles and link with nothing.  Rows without
     an id are returned unlinked, with a null component, and are kept.  Different
@@ -55,15 +58,22 @@ def _judge(texts: DataFrame, width: int, percent: int) -> DataFrame:
     nodes = stored(rows.where("id is not null and n_shingles > 0").groupBy("set_key").agg(
         F.min(F.struct("id", "text_key")).alias("first"), F.first("n_shingles").alias("n"), F.first("registers").alias("registers")
     ).withColumn("node", F.monotonically_increasing_id()), "nodes")
-    meetings = _meetings(nodes, band_size(percent))
-    wanted = stored(meetings.select("node").distinct().join(nodes.select("node", "first.*"), "node"), "wanted")
+    buckets = _buckets(nodes, band_size(percent))
+    wanted = stored(buckets.select("node").distinct().join(nodes.select("node", "first.*"), "node"), "wanted")
     texts = stored(_likely(texts, wanted).join(wanted, ["id", "text_key"]).select("node", "text"), "texts")
 
-    hubs = meetings.where("node <> hub").select(F.col("hub").alias("a"), F.col("node").alias("b"))
-    best = _sift(hubs, nodes, percent).groupBy("b").agg(F.max_by("a", "estimate").alias("a")).select("a", "b")
-    links = stored(_confirm(best, texts, width, percent), "confirmed")
-    found = stored(connected_components(links), "components")
-    links = links.union(_remaining_links(meetings, found, nodes, texts, width, percent))
+    links, found, waiting = None, nodes.select("node", F.col("node").alias("component")).limit(0), buckets.select("node").distinct().count()
+    while True:
+        members = _open_buckets(buckets, found)
+        best = _sift(_hub_pairs(members), nodes, percent).groupBy("b").agg(F.max_by("a", "estimate").alias("a")).select("a", "b")
+        new = stored(_confirm(best, texts, width, percent), "confirmed")
+        links = new if links is None else links.union(new)
+        linked = new.count()
+        found = stored(connected_components(links), "components")
+        if linked < max(1, WORTHWHILE * waiting):
+            break
+        waiting = linked
+    links = links.union(_remaining_links(_open_buckets(buckets, found), nodes, texts, width, percent, band_size(percent)))
     found = stored(connected_components(links), "components")
 
     members = found.join(nodes.select("node", "first"), "node")
@@ -134,14 +144,31 @@ def _set_key(found: np.ndarray) -> bytes:
     return b"".join(np.sum(mix(found + np.uint64(k)), dtype=np.uint64).tobytes() for k in (1, 2))
 
 
-def _meetings(nodes: DataFrame, size: int) -> DataFrame:
-    """``hub, node`` for the nodes that share a band with a smaller node, and for these hubs themselves."""
-    bands = nodes.select("node", F.posexplode(F.transform(
+def _buckets(nodes: DataFrame, size: int) -> DataFrame:
+    """``bucket, band, node, n`` for the nodes that share a band of registers with another node."""
+    bands = nodes.select("node", "n", F.posexplode(F.transform(
         F.sequence(F.lit(0), F.lit(REGISTERS // size - 1)),
-        lambda k: F.xxhash64(k, F.substring("registers", k * size + 1, F.lit(size))))).alias("band", "bucket")
-    ).select("node", "bucket")
-    shared = bands.groupBy("bucket").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last")
-    return stored(bands.join(shared.select("bucket", "hub"), "bucket").select("hub", "node").distinct(), "meetings")
+        lambda k: F.xxhash64(k, F.substring("registers", k * size + 1, F.lit(size))))).alias("band", "bucket"))
+    shared = bands.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
+    return stored(bands.join(shared.select("bucket"), "bucket"), "buckets")
+
+
+def _open_buckets(buckets: DataFrame, found: DataFrame) -> DataFrame:
+    """Buckets with nodes of several components, with each node's component ``at`` and the number of nodes."""
+    placed = buckets.join(found, "node", "left").withColumn("at", F.coalesce("component", "node")).drop("component")
+    several = placed.groupBy("bucket").agg(F.min("at").alias("low"), F.max("at").alias("high"), F.count("*").alias("size")).where("low < high")
+    return stored(placed.join(several.select("bucket", "size"), "bucket"), "open")
+
+
+def _hub_pairs(members: DataFrame) -> DataFrame:
+    """``a, b``: nodes with the hubs of other components that they met.
+
+    Nodes without links come first as hubs, then those that meet most others.
+    """
+    met = members.groupBy("node").agg(F.sum("size").alias("met"))
+    hubs = members.join(met, "node").groupBy("bucket").agg(F.max_by(F.struct("node", "at"), F.struct(F.col("at") == F.col("node"), "met", "node")).alias("hub"))
+    pairs = members.join(hubs, "bucket").where("at <> hub.at")
+    return pairs.select(F.col("hub.node").alias("a"), F.col("node").alias("b")).distinct()
 
 
 def _sift(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
@@ -179,26 +206,23 @@ def _confirm(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Da
     return pairs.select("a", "b", "t_a", "t_b").mapInArrow(run, f"a {kind}, b {kind}")
 
 
-def _remaining_links(meetings: DataFrame, found: DataFrame, nodes: DataFrame, texts: DataFrame, width: int,
-                     percent: int) -> DataFrame:
-    """Links between nodes that met at one hub but are in different components so far.
+def _remaining_links(members: DataFrame, nodes: DataFrame, texts: DataFrame, width: int, percent: int, size: int) -> DataFrame:
+    """Links between nodes that met in one bucket but are in different components so far.
 
-    Nodes outside their hub's component (probes) are compared with all nodes of
-    the hub.  Both are dealt over blocks of bounded size by a hash of the node.
+    Nodes outside their bucket's largest component (probes) are compared with all
+    nodes of the bucket.  Both are dealt over blocks of bounded size by a hash.
     """
     kind = texts.schema["node"].dataType.simpleString()
-    for column in ("node", "hub"):
-        meetings = meetings.join(found.select(F.col("node").alias(column), F.col("component").alias(f"{column}_in")), column, "left")
-    placed = stored(meetings.select("hub", "node", F.coalesce("node_in", "node").alias("at"),
-                                    (F.coalesce("node_in", "node") != F.coalesce("hub_in", "hub")).alias("probe")), "placed")
-    sizes = placed.groupBy("hub").agg(F.ceil(F.count_if("probe") / PROBES).cast("int").alias("rows"),
-                                      F.ceil(F.count("*") / TARGETS).cast("int").alias("columns")).where("rows > 0")
-    sizes = stored(sizes, "open")
+    largest = members.groupBy("bucket", "at").count().groupBy("bucket").agg(F.max_by("at", F.struct("count", "at")).alias("largest"))
+    placed = members.join(largest, "bucket").select("bucket", "band", "node", "at", "n", (F.col("at") != F.col("largest")).alias("probe"))
+    blocks = lambda rows, shingles, most: F.ceil(F.greatest(rows / most, shingles / SHINGLES)).cast("int")
+    sizes = placed.groupBy("bucket").agg(blocks(F.count_if(F.col("probe")), F.sum(F.when(F.col("probe"), F.col("n")).otherwise(0)), PROBES).alias("rows"),
+                                         blocks(F.count("*"), F.sum("n"), TARGETS).alias("columns"))
     every = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
     mine = lambda n, seed: F.array(F.pmod(F.xxhash64("node", F.lit(seed)), F.col(n)).cast("int"))
-    dealt = placed.join(sizes, "hub")
-    dealt = dealt.where("probe").select("hub", "node", "at", "probe", mine("rows", 1).alias("i"), every("columns").alias("j")).union(
-        dealt.select("hub", "node", "at", F.lit(False), every("rows"), mine("columns", 2)))
+    dealt = stored(placed.join(sizes, "bucket"), "placed")
+    dealt = dealt.where("probe").select("bucket", "band", "node", "at", "probe", mine("rows", 1).alias("i"), every("columns").alias("j")).union(
+        dealt.select("bucket", "band", "node", "at", F.lit(False), every("rows"), mine("columns", 2)))
     dealt = dealt.withColumn("i", F.explode("i")).withColumn("j", F.explode("j"))
     dealt = dealt.join(nodes.select("node", "n", "registers"), "node").join(texts, "node")
 
@@ -207,13 +231,19 @@ def _remaining_links(meetings: DataFrame, found: DataFrame, nodes: DataFrame, te
         ask = np.flatnonzero(block["probe"].to_numpy())
         have = np.flatnonzero(~block["probe"].to_numpy())
         registers = np.frombuffer(b"".join(block["registers"].to_pylist()), np.uint8).reshape(len(block), -1)
-        n, at = block["n"].to_numpy().astype(float), block["at"].to_pylist()
+        bands = registers[:, :registers.shape[1] // size * size].reshape(len(block), -1, size)
+        n, at, band = block["n"].to_numpy().astype(float), block["at"].to_pylist(), block["band"][0].as_py()
         codes = np.unique(np.array(at), return_inverse=True)[1]
         sets, links = None, []
         for row in ask:
-            near, _ = set_sketch.may_reach(np.broadcast_to(registers[row], (len(have), registers.shape[1])), registers[have],
-                                           np.full(len(have), n[row]), n[have], percent / 100, MARGIN)
-            others = have[near & (codes[have] != codes[row])]
+            others = have[codes[have] != codes[row]]
+            # Pairs that share an earlier band are compared in that band's bucket.
+            others = others[~(bands[others, :band] == bands[row, :band]).all(2).any(1)]
+            if not len(others):
+                continue
+            near, _ = set_sketch.may_reach(np.broadcast_to(registers[row], (len(others), registers.shape[1])), registers[others],
+                                           np.full(len(others), n[row]), n[others], percent / 100, MARGIN)
+            others = others[near]
             if len(others):
                 sets = sets or _sets(block["text"], width)
                 others = others[_near(sets[row], [sets[k] for k in others], percent)]
@@ -222,7 +252,7 @@ def _remaining_links(meetings: DataFrame, found: DataFrame, nodes: DataFrame, te
         take = lambda rows: block["node"].take(pa.array(rows, pa.int64()))
         return pa.table({"a": take(left), "b": take(right)})
 
-    return dealt.groupBy("hub", "i", "j").applyInArrow(run, f"a {kind}, b {kind}")
+    return dealt.groupBy("bucket", "i", "j").applyInArrow(run, f"a {kind}, b {kind}")
 
 
 def _sets(column: pa.Array | pa.ChunkedArray, width: int) -> list[np.ndarray]:
