@@ -16,11 +16,11 @@ from esgcredit.llm.store import table
 PATTERNS = {
     "assign": (r"""(?i)(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]""",
                r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
-    "access": (r"AKIA[A-Z0-9]{16}", r"AKIA[A-Z0-9]+", 0, 20),
-    "hex": (r"[0-9a-f]{24}", r"[0-9a-f]+", 0, 24),
+    "access": (r"AKIA[A-Z0-9]{16}", r"AKIA[A-Z0-9]{16,}+", 0, 20),
+    "hex": (r"[0-9a-f]{24}", r"(?<![0-9a-f])[0-9a-f]{24,}+", 0, 24),
 }
 #: Strings that the model judges.
-CANDIDATE = (r"[A-Za-z0-9+/_=-]{20}", r"[A-Za-z0-9+/_=-]+", 0, 20)
+CANDIDATE = (r"[A-Za-z0-9+/_=-]{20}", r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+", 0, 20)
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
 #: Documents that the model learns from, on average at most.
 SAMPLE = 20_000
@@ -35,7 +35,12 @@ GENERAL = {True: 0.5, False: 0.2}
 KINDS = ("abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", "+/_=-")
 FOLLOWS = ((0.85, 0.03, 0.02, 0.10), (0.50, 0.37, 0.03, 0.10), (0.05, 0.03, 0.80, 0.12), (0.40, 0.15, 0.25, 0.20))
 
+#: Outputs that are gathered together.
+BLOCK = 512
+
 _SPANS = "array<struct<start:int,rank:int,end:int,kind:string>>"
+_MATCHES = "array<struct<start:int,rank:int,end:int,kind:string,value:string>>"
+_PARTS = "array<struct<start:int,end:int,match:int,skip:int>>"
 
 
 def _let(value: Column, use) -> Column:
@@ -43,34 +48,56 @@ def _let(value: Column, use) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def _spans(text: Column, kind: str, rank: int, rule: tuple[str, str, int, int]) -> Column:
-    """Leftmost non-overlapping matches that are long enough.
+def _gather(items: Column, start: Column, step, kind: str) -> Column:
+    """Go through an array with ``step(at, item)``, which returns ``at`` and an array ``out``; gives
+    the last ``at`` and all outputs in ``out``.
+
+    Appending copies what is there, so outputs are gathered by the block first.
+    """
+    def append(done: Column, item: Column) -> Column:
+        return _let(step(done["at"], item), lambda new: F.struct(
+            new["at"].alias("at"), F.when(F.size(new["out"]) > 0, F.concat(done["out"], new["out"])).otherwise(done["out"]).alias("out")))
+
+    def block(done: Column, first: Column) -> Column:
+        inner = F.aggregate(F.slice(items, first, F.lit(BLOCK)), F.struct(done["at"].alias("at"), F.array().cast(kind).alias("out")), append)
+        return _let(inner, lambda new: F.struct(new["at"].alias("at"), F.when(F.size(new["out"]) > 0, F.array_append(done["out"], new["out"])).otherwise(
+            done["out"]).alias("out")))
+
+    nothing = F.struct(start.alias("at"), F.array().cast(f"array<{kind}>").alias("out"))
+    return F.aggregate(F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), F.lit(BLOCK)), nothing, block,
+                       lambda done: F.struct(done["at"].alias("at"), F.flatten(done["out"]).alias("out")))
+
+
+def _matches(text: Column, kind: str, rank: int, rule: tuple[str, str, int, int]) -> Column:
+    """Leftmost non-overlapping matches that are long enough, with their texts.
 
     Spark returns matches without their places; these follow from the lengths of
     the parts between them.
     """
     gate, pattern, group, least = rule
 
-    def place(parts: Column) -> Column:
-        def step(done: Column, k: Column) -> Column:
-            start = done["at"] + F.length(F.get(parts["between"], k))
-            end = start + F.length(F.get(parts["found"], k))
-            span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"))
-            long_enough = F.length(F.get(parts["measured"], k)) >= least
-            return F.struct(end.alias("at"), F.when(long_enough, F.array_append(done["spans"], span)).otherwise(done["spans"]).alias("spans"))
-        nothing = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
-        return F.aggregate(F.sequence(F.lit(0), F.size(parts["found"]) - 1), nothing, step, lambda done: done["spans"])
+    def step(at: Column, part: Column) -> Column:
+        start = at + F.length(part["between"])
+        end = start + F.length(part["found"])
+        match = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"), part["found"].alias("value"))
+        return F.struct(end.alias("at"), F.when(F.length(part["measured"]) >= least, F.array(match)).otherwise(F.array().cast(_MATCHES)).alias("out"))
+
+    parts = F.arrays_zip(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"),
+                         F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("measured"),
+                         F.split(text, pattern, -1).alias("between"))
+    # The last part is what follows the last match.
+    return F.when(text.rlike(gate), _let(parts, lambda p: _gather(F.slice(p, 1, F.size(p) - 1), F.lit(0), step, _MATCHES)["out"])).otherwise(
+        F.array().cast(_MATCHES))
+
 
-    parts = F.struct(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"),
-                     F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("measured"),
-                     F.split(text, pattern, -1).alias("between"))
-    return F.when(text.rlike(gate), _let(parts, place)).otherwise(F.array().cast(_SPANS))
+def _codes(value: Column) -> Column:
+    """Place of each character in ``ALPHABET``."""
+    return F.transform(F.filter(F.split(value, ""), lambda c: c != ""), lambda c: F.instr(F.lit(ALPHABET), c) - 1)
 
 
-def _pairs(value: Column) -> Column:
+def _pairs(codes: Column) -> Column:
     """Places in the pair table for neighbouring characters."""
-    code = lambda k: F.instr(F.lit(ALPHABET), F.substring(value, k, F.lit(1)))
-    return F.transform(F.sequence(F.lit(1), F.length(value) - 1), lambda k: (code(k) - 1) * len(ALPHABET) + code(k + 1) - 1)
+    return F.zip_with(F.slice(codes, F.lit(1), F.size(codes) - 1), F.slice(codes, F.lit(2), F.size(codes) - 1), lambda a, b: a * len(ALPHABET) + b)
 
 
 def _ordinary(one: int, other: int) -> float:
@@ -95,7 +122,8 @@ def learn_random_strings(docs: DataFrame, text_col: str = "text", sample: int =
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     share = min(1.0, sample / max(1, docs.count()))
-    docs = docs.select(text.alias("text")).sample(share, seed=5)
+    # A hash chooses the texts, so the sample doesn't depend on how they are partitioned.
+    docs = docs.select(text.alias("text")).where(F.pmod(F.xxhash64("text"), F.lit(2**20)) < F.ceil(F.lit(share * 2**20)))
     keys = [F.when(F.col("text").rlike(gate), F.filter(F.regexp_extract_all("text", F.lit(pattern), F.lit(group)),
                                                        lambda s: F.length(s) >= 16)).otherwise(F.array().cast("array<string>"))
             for gate, pattern, group, _ in PATTERNS.values()]
@@ -105,7 +133,7 @@ def learn_random_strings(docs: DataFrame, text_col: str = "text", sample: int =
                      lambda s: ~s.rlike(f"{PATTERNS['access'][0]}|{PATTERNS['hex'][0]}"))
     strings = docs.select(F.explode(F.array(F.struct(F.lit(True).alias("random"), F.concat(*keys).alias("values")),
                                             F.struct(F.lit(False).alias("random"), words.alias("values"))))).select("col.random", F.explode("col.values").alias("value"))
-    counts = strings.select("random", F.explode(_pairs(F.col("value"))).alias("pair")).groupBy("random", "pair").count()
+    counts = strings.select("random", F.explode(_let(_codes(F.col("value")), _pairs)).alias("pair")).groupBy("random", "pair").count()
     size = len(ALPHABET)
     seen = {True: [0] * size**2, False: [0] * size**2}
     for random, pair, count in counts.where(F.col("pair") >= 0).collect():  # at most two rows for each pair of characters
@@ -128,28 +156,42 @@ def secret_spans(text: Column, ratios: list[float]) -> Column:
     is added as kind ``random`` where it is long enough and the model finds it random.
     """
     text = F.coalesce(text, F.lit(""))
-    fixed = F.concat(*[_spans(text, kind, rank, rule) for rank, (kind, rule) in enumerate(PATTERNS.items())])
+    fixed = F.concat(*[_matches(text, kind, rank, rule) for rank, (kind, rule) in enumerate(PATTERNS.items())])
+    span = lambda m: F.struct(m["start"].alias("start"), m["rank"].alias("rank"), m["end"].alias("end"), m["kind"].alias("kind"))
     model = F.split(F.lit(",".join(map(str, ratios))), ",").cast("array<double>")
-
-    def is_random(span: Column) -> Column:
-        pairs = _pairs(F.substring(text, span["start"] + 1, span["end"] - span["start"]))
-        score = F.aggregate(pairs, F.lit(0.0), lambda total, pair: total + F.get(model, pair))
-        return score >= F.greatest(F.lit(IN_ALL), PER_PAIR * (span["end"] - span["start"] - 1))
-
-    def free_parts(span: Column, taken: Column) -> Column:
-        def until(done: Column, end: Column) -> Column:
-            part = F.struct(done["at"].alias("start"), span["rank"].alias("rank"), end.alias("end"), span["kind"].alias("kind"))
-            return F.when(end - done["at"] >= CANDIDATE[3], F.array_append(done["parts"], part)).otherwise(done["parts"])
-        step = lambda done, other: F.struct(F.greatest(done["at"], other["end"]).alias("at"), until(done, other["start"]).alias("parts"))
-        touching = F.filter(taken, lambda other: (other["start"] < span["end"]) & (span["start"] < other["end"]))
-        return F.aggregate(touching, F.struct(span["start"].alias("at"), F.array().cast(_SPANS).alias("parts")), step,
-                           lambda done: until(done, span["end"]))
+    other = len(PATTERNS)
+
+    def free_part(at: Column, end: Column) -> Column:
+        """What lies between the last fixed match and ``end`` in the string at hand, if it is long enough."""
+        part = F.struct(at["free"].alias("start"), end.alias("end"), at["match"].alias("match"), (at["free"] - at["start"]).alias("skip"))
+        return F.when(end - at["free"] >= CANDIDATE[3], F.array(part)).otherwise(F.array().cast(_PARTS))
+
+    def step(at: Column, match: Column) -> Column:
+        """Go through fixed matches and other strings in order of their start."""
+        is_other, taken = match["rank"] == other, F.greatest(at["taken"], match["end"])
+        new = F.struct(match["start"].alias("start"), match["end"].alias("end"), F.greatest(match["start"], at["taken"]).alias("free"),
+                       at["taken"].alias("taken"), (at["match"] + 1).alias("match"))
+        cut = F.struct(at["start"].alias("start"), at["end"].alias("end"), F.greatest(at["free"], match["end"]).alias("free"), taken.alias("taken"),
+                       at["match"].alias("match"))
+        return F.struct(F.when(is_other, new).otherwise(cut).alias("at"),
+                        free_part(at, F.when(is_other, at["end"]).otherwise(F.least(at["end"], match["start"]))).alias("out"))
 
     def add(found: Column) -> Column:
-        free = F.flatten(F.transform(found["more"], lambda span: free_parts(span, found["fixed"])))
-        return F.sort_array(F.concat(found["fixed"], F.filter(free, is_random)))
-
-    return _let(F.struct(F.sort_array(fixed).alias("fixed"), _spans(text, "random", len(PATTERNS), CANDIDATE).alias("more")), add)
+        def is_random(part: Column) -> Column:
+            value = F.get(found["more"], part["match"])["value"]
+            pairs = _let(_codes(F.substring(value, part["skip"] + 1, part["end"] - part["start"])), _pairs)
+            score = F.aggregate(pairs, F.lit(0.0), lambda total, pair: total + F.get(model, pair))
+            return score >= F.greatest(F.lit(IN_ALL), PER_PAIR * (part["end"] - part["start"] - 1))
+
+        matches = F.sort_array(F.concat(F.transform(found["fixed"], span), F.transform(found["more"], span)))
+        nothing = F.struct(*[F.lit(v).alias(c) for c, v in (("start", 0), ("end", 0), ("free", 0), ("taken", 0), ("match", -1))])
+        free = _let(_gather(matches, nothing, step, _PARTS), lambda done: F.concat(done["out"], free_part(done["at"], done["at"]["end"])))
+        random = F.transform(F.filter(free, is_random), lambda p: F.struct(p["start"].alias("start"), F.lit(other).alias("rank"), p["end"].alias("end"),
+                                                                           F.lit("random").alias("kind")))
+        return F.sort_array(F.concat(F.transform(found["fixed"], span), random))
+
+    found = F.struct(fixed.alias("fixed"), _matches(text, "random", other, CANDIDATE).alias("more"))
+    return F.when(text.rlike("|".join(gate for gate, *_ in [*PATTERNS.values(), CANDIDATE])), _let(found, add)).otherwise(F.array().cast(_SPANS))
 
 
 def find_secrets(docs: DataFrame, text_col: str = "text", ratios: list[float] | None = None) -> DataFrame:
