@@ -21,7 +21,6 @@ from esgcredit.presets import FEATURE_SETS, MODEL_NAMES, PROB_COLUMNS, RISK_CLAS
 
 METRICS = ("accuracy", "precision_macro", "recall_macro", "f1_macro", "f1_weighted", "roc_auc_ovr_macro")
 RUN_KEY = ("split_type", "feature_set", "model_name")
-SCORE_BUCKETS = 4096
 
 # ---------------------------------------------------------------------------
 # Run keys
@@ -123,16 +122,12 @@ def _class_scores(predictions: DataFrame, keys: Sequence[str],
         F.count_if(pos).alias("pos"), F.count_if(~pos).alias("neg"))
 
 
-def _score_bucket(score: Column) -> Column:
-    return F.least(F.greatest(F.floor(score * SCORE_BUCKETS), F.lit(-1)), F.lit(SCORE_BUCKETS)).cast("int")
-
-
 def roc_auc_ovr(predictions: DataFrame, keys: Sequence[str] = ("run_file", "seed"),
                 classes: Sequence[str] = RISK_CLASSES) -> DataFrame:
     """Exact one-vs-rest AUC per class (ties count half) and their mean."""
     keys = list(keys)
     g = _class_scores(predictions, keys, classes)
-    g = exclusive_prefix_sums(g, [*keys, "class_label"], "score", _score_bucket(F.col("score")), ["neg"])
+    g = exclusive_prefix_sums(g, [*keys, "class_label"], "score", ["neg"])
     per_class = g.groupBy(*keys, "class_label").agg(
         F.sum(F.col("pos") * (F.col("neg_before") + 0.5 * F.col("neg"))).alias("wins"),
         F.sum("pos").alias("p"), F.sum("neg").alias("q"))
@@ -159,7 +154,7 @@ def roc_curve(predictions: DataFrame, keys: Sequence[str] = ("run_file", "seed")
     totals = g.groupBy(*ck).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N")) \
         .where((F.col("P") > 0) & (F.col("N") > 0))
     g = g.join(totals, ck).withColumn("neg_score", -F.col("score")).withColumn("one", F.lit(1))
-    g = exclusive_prefix_sums(g, ck, "neg_score", _score_bucket(1 - F.col("score")), ["pos", "neg", "one"])
+    g = exclusive_prefix_sums(g, ck, "neg_score", ["pos", "neg", "one"])
     pts = g.select(*ck, "P", "N", F.col("score").alias("threshold"), F.col("one_before").alias("j"),
                    (F.col("pos_before") + F.col("pos")).alias("tps"),
                    (F.col("neg_before") + F.col("neg")).alias("fps"))

@@ -9,8 +9,9 @@ with work spread over many tasks:
   each partition and add per-partition offsets.  The sorted frame is
   checkpointed first so both passes see the same partitions.
 * ``exclusive_prefix_sums``: two-level running sums.  Rows are put in ordered
-  buckets; bucket totals (small) give offsets, and a window runs only inside
-  one (key, bucket).
+  buckets, cut at quantiles of the values themselves so that each holds about as
+  many rows; bucket totals (small) give offsets, and a window runs only inside one
+  (key, bucket).
 * ``mark_smallest``: per group, mark the ``quota`` rows with the smallest
   order value, using bucket counts to find the cut-off bucket and ranking
   only inside that bucket.
@@ -43,13 +44,15 @@ def with_global_position(df: DataFrame, order: Sequence[Column], name: str = "or
             .drop("_pid", "_mid", "_first", "_offset"))
 
 
-def exclusive_prefix_sums(df: DataFrame, keys: Sequence[str], order_col: str, bucket: Column,
-                          values: Sequence[str], suffix: str = "_before") -> DataFrame:
-    """For each row, the sums of ``values`` over rows of the same ``keys``
-    that come strictly earlier by ``order_col`` (which must be unique within
-    ``keys``).  ``bucket`` must be monotone in ``order_col``."""
+def exclusive_prefix_sums(df: DataFrame, keys: Sequence[str], order_col: str, values: Sequence[str],
+                          suffix: str = "_before", buckets: int = 64) -> DataFrame:
+    """For each row, the sums of ``values`` over rows of the same ``keys`` that come
+    strictly earlier by ``order_col`` (a number, unique within ``keys``)."""
     keys = list(keys)
-    b = df.withColumn("_bucket", bucket)
+    shares = [k / buckets for k in range(1, buckets)]
+    # Approximate quantiles only balance the buckets; the sums are exact for any cuts.
+    cuts = df.groupBy(*keys).agg(F.percentile_approx(order_col, shares, 20 * buckets).alias("_cuts"))
+    b = df.join(cuts, keys).withColumn("_bucket", F.size(F.filter("_cuts", lambda c: c < F.col(order_col)))).drop("_cuts")
     totals = b.groupBy(*keys, "_bucket").agg(*[F.sum(v).alias(f"_bt_{v}") for v in values])
     wb = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*keys, "_bucket",
