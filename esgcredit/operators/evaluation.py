@@ -175,6 +175,25 @@ def roc_curve(predictions: DataFrame, keys: Sequence[str] = ("run_file", "seed")
                        "threshold", "fpr", "tpr")
 
 
+def probability_calibration(predictions: DataFrame, bins: int = 10) -> DataFrame:
+    """Predicted probability against observed share, per run, class and probability range.
+
+    All seeds of a run count together and repeated predictions once.  Probabilities that
+    are NaN or outside 0 to 1 are left out.  ``calibration_error`` is the mean distance
+    between the two over all of the run's predictions for the class.
+    """
+    key = ["run_file", "class_label"]
+    once = predictions.dropDuplicates(["run_file", "seed", "row_index"])
+    long = once.select("run_file", "true_label", F.inline(F.array(*[
+        F.struct(F.lit(c).alias("class_label"), F.col(column).alias("p")) for c, column in PROB_COLUMNS.items()])))
+    ranges = long.where("p >= 0 and p <= 1").groupBy(*key, F.least(F.floor(F.col("p") * bins), F.lit(bins - 1)).cast("int").alias("bin")).agg(
+        F.count(F.lit(1)).alias("predictions"), F.avg("p").alias("mean_probability"),
+        F.avg(F.coalesce(F.col("true_label") == F.col("class_label"), F.lit(False)).cast("int")).alias("observed_share"))
+    distance = F.col("predictions") * F.abs(F.col("mean_probability") - F.col("observed_share"))
+    whole = Window.partitionBy(*key)  # at most ``bins`` rows
+    return ranges.withColumn("calibration_error", F.round(F.sum(distance).over(whole) / F.sum("predictions").over(whole), 9))
+
+
 def confusion_matrix(predictions: DataFrame, keys: Sequence[str] = ("run_file", "seed"),
                      labels: Sequence[str] = RISK_CLASSES) -> DataFrame:
     """Dense label-by-label counts per run, empty cells included."""

@@ -259,3 +259,20 @@ counts AS (SELECT run_file, seed, true_label, predicted_label, count(*) AS n FRO
 SELECT CAST(c.rank AS INTEGER) AS rank, c.run_file, c.true_label, c.predicted_label,
   CAST(coalesce(n, 0) AS BIGINT) AS n
 FROM cells c LEFT JOIN counts USING (run_file, seed, true_label, predicted_label)"""
+
+PROBABILITY_CALIBRATION_SQL = """
+WITH once AS (
+  SELECT DISTINCT ON (run_file, seed, row_index) * FROM run_predictions
+), long AS (
+  SELECT run_file, true_label, 'High Yield' AS class_label, prob_high_yield AS p FROM once
+  UNION ALL SELECT run_file, true_label, 'Investment Grade High Risk', prob_investment_grade_high_risk FROM once
+  UNION ALL SELECT run_file, true_label, 'Investment Grade Low Risk', prob_investment_grade_low_risk FROM once
+), ranges AS (
+  SELECT run_file, class_label, least(floor(p * 10), 9)::INT AS bin, count(*) AS predictions, avg(p) AS mean_probability,
+         avg(CASE WHEN true_label = class_label THEN 1.0 ELSE 0.0 END) AS observed_share
+  FROM long WHERE NOT isnan(p) AND p BETWEEN 0 AND 1 GROUP BY ALL
+)
+SELECT *, round(sum(predictions * abs(mean_probability - observed_share)) OVER class_rows / sum(predictions) OVER class_rows, 9)
+         AS calibration_error
+FROM ranges WINDOW class_rows AS (PARTITION BY run_file, class_label)
+"""

@@ -4,16 +4,9 @@ Name matching works on tokens: lower-cased ``[a-z0-9]`` runs of two or more
 characters.  ``overlap`` is ``floor(100 * shared / issuer tokens)`` and a
 candidate's score adds an exchange priority.
 
-Candidate generation (``link_candidates``) is a token equi-join, never a
-cross join.  Tokens that occur in many listings (legal forms, common words)
-would turn that join quadratic, so it runs in two exact parts:
-
-* rare tokens join issuers to listings directly;
-* listings are grouped by their set of frequent tokens ("signature"); per
-  signature only the five smallest symbols can ever make an issuer's top
-  five through frequent tokens alone, so only those join issuers.
-
-Both parts meet on (issuer, symbol) where the full overlap is recomputed.
+Candidate generation (``link_candidates``) joins on tokens, never on all pairs.
+Tokens that very many listings share (legal forms, common words) are combined
+with further tokens until few listings are left; see ``_sharing_pairs``.
 """
 
 from __future__ import annotations
@@ -24,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from esgcredit.functions.text import is_blank, name_tokens, non_blank, strip
+from esgcredit.session import checkpoint_dir
 
 # Exchange priorities; any other exchange (including STO, blank or null)
 # gets DEFAULT_PRIORITY.
@@ -98,28 +92,13 @@ def link_candidates(ticker_map: DataFrame, listings: DataFrame, top_n: int = 5,
                     frequent_token_listings: int = 200) -> DataFrame:
     """Up to ``top_n`` listings per unresolved issuer by shared name tokens.
 
-    ``frequent_token_listings``: a token in more listings than this is
-    handled through listing signatures instead of a direct join (exact).
+    ``frequent_token_listings``: tokens that more listings share than this are looked
+    up together with others.  It changes the work, never the result.
     """
     issuers = unresolved_issuers(ticker_map).withColumn("itok", name_tokens(F.col("issuer_name")))
-    lst = (listings.where(non_blank("symbol"))
-           .withColumn("ltok", name_tokens(F.col("shortname"))))
-    postings = lst.select("symbol", F.explode("ltok").alias("token"))
-    token_df = postings.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
-    frequent = token_df.where(F.col("df") > frequent_token_listings).select("token")
-
-    issuer_tok = issuers.select("organization_number", F.explode("itok").alias("token"))
-    rare_pairs = (issuer_tok.join(postings.join(frequent, "token", "left_anti"), "token")
-                  .select("organization_number", "symbol"))
-
-    sig = (lst.select("symbol", "ltok", F.explode("ltok").alias("token")).join(frequent, "token", "left_semi")
-           .groupBy("symbol", "ltok").agg(F.array_sort(F.collect_set("token")).alias("sig")))
-    w = Window.partitionBy("sig").orderBy("symbol")
-    sig_top = sig.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= top_n).drop("_r")
-    sig_tok = sig_top.select("symbol", F.explode("sig").alias("token"))
-    freq_pairs = issuer_tok.join(sig_tok, "token").select("organization_number", "symbol")
-    pairs = rare_pairs.unionByName(freq_pairs).distinct()
-
+    lst = listings.where(non_blank("symbol")).withColumn("ltok", name_tokens(F.col("shortname")))
+    pairs = _sharing_pairs(issuers.select("organization_number", F.col("itok").alias("tokens")),
+                           lst.select("symbol", F.col("ltok").alias("tokens")), top_n, max(top_n, frequent_token_listings))
     scored = (pairs.join(issuers, "organization_number").join(lst, "symbol")
               .withColumn("overlap", overlap(F.col("itok"), F.col("ltok"))))
     w = Window.partitionBy("organization_number").orderBy(F.desc("overlap"), F.col("symbol"))
@@ -128,6 +107,72 @@ def link_candidates(ticker_map: DataFrame, listings: DataFrame, top_n: int = 5,
                     "exchange", "quote_type", "overlap"))
 
 
+def _sharing_pairs(issuers: DataFrame, listings: DataFrame, top_n: int, most: int) -> DataFrame:
+    """``organization_number, symbol`` pairs that hold every issuer's ``top_n`` listings by shared tokens.
+
+    Starts from single tokens.  A token that at most ``most`` listings have gives all of
+    them.  A crowded one gives only its ``top_n`` smallest symbols: any other listing that
+    shares nothing more ranks behind those.  Listings that share more are found by the
+    crowded token together with a later one of the issuer's tokens, and so on with longer
+    combinations while any is crowded.  So an issuer gets at most ``most`` listings for
+    each of its combinations, however many listings there are.
+    """
+    checkpoint_dir(issuers.sparkSession)
+
+    def longer(rows: DataFrame) -> DataFrame:
+        later = F.filter("tokens", lambda t: t > F.element_at("combination", -1))
+        return rows.withColumn("_next", F.explode(later)).withColumn("combination", F.array_append("combination", F.col("_next"))).drop("_next")
+
+    asked, offered = (side.withColumn("combination", F.explode(F.transform(F.array_distinct("tokens"), lambda t: F.array(t))))
+                      for side in (issuers, listings))
+    by_symbol = Window.partitionBy("combination").orderBy("symbol")
+    pairs = None
+    while True:
+        offered = offered.join(asked.select("combination").distinct(), "combination", "left_semi")
+        # Spark cuts each combination to this many rows before the shuffle, too.
+        first = (offered.select("combination", "symbol").withColumn("place", F.row_number().over(by_symbol))
+                 .where(F.col("place") <= most + 1).checkpoint())
+        crowded = first.where(F.col("place") == most + 1).select("combination")
+        given = first.join(crowded.withColumn("crowded", F.lit(True)), "combination", "left").where(
+            F.col("place") <= F.when(F.col("crowded"), top_n).otherwise(most))
+        found = asked.join(given, "combination").select("organization_number", "symbol")
+        pairs = found if pairs is None else pairs.unionByName(found)
+        if crowded.isEmpty():
+            return pairs.distinct()
+        asked, offered = (longer(side.join(crowded, "combination", "left_semi")) for side in (asked, offered))
+
+
+def audit_ticker_links(ticker_map: DataFrame, search_results: DataFrame, listings: DataFrame,
+                       statement_lines: DataFrame) -> DataFrame:
+    """Where each linked entry's ticker comes from, and what speaks for and against it.
+
+    Blank tickers are filled first, from the exchange suggestions and then from the
+    shortlist.  Entries still without issuer or ticker are left out.  ``used`` marks the
+    entry that counts for its issuer, the last one.
+    """
+    suggested = apply_exchange_suggestions(ticker_map, search_results)
+    filled = apply_ticker_shortlist(suggested.drop("outcome"), search_results)
+    by_exchange = suggested.where("outcome = 'updated'").select("entry_no", F.lit("exchange").alias("_by"))
+    origin = F.when(F.col("outcome") == "updated", "shortlist").otherwise(F.coalesce("_by", F.lit("map")))
+    links = (filled.join(by_exchange, "entry_no", "left").where(non_blank("organization_number") & non_blank("yahoo_ticker"))
+             .select("entry_no", strip(F.col("organization_number")).alias("organization_number"), "issuer_name",
+                     strip(F.col("yahoo_ticker")).alias("yahoo_ticker"), origin.alias("origin")))
+    last = links.groupBy("organization_number").agg(F.max("entry_no").alias("_last"),
+                                                    (F.count_distinct("yahoo_ticker") - 1).alias("other_tickers"))
+    shared = links.groupBy("yahoo_ticker").agg((F.count_distinct("organization_number") - 1).alias("other_issuers"))
+    kind = F.coalesce(F.upper(strip(F.col("quote_type"))), F.lit(""))
+    named = listings.select(strip(F.col("symbol")).alias("yahoo_ticker"), kind.isin("", "EQUITY").alias("_equity"), "shortname")
+    fit = (links.select("entry_no", "issuer_name", "yahoo_ticker").join(named, "yahoo_ticker").groupBy("entry_no").agg(
+        F.max("_equity").alias("is_equity"),
+        F.max(overlap(name_tokens(F.col("issuer_name")), name_tokens(F.col("shortname")))).alias("name_overlap")))
+    years = statement_lines.groupBy(F.col("ticker").alias("yahoo_ticker")).agg(F.count_distinct(F.year("period_end")).alias("_years"))
+    return (links.join(last, "organization_number").join(shared, "yahoo_ticker").join(fit, "entry_no", "left")
+            .join(years, "yahoo_ticker", "left").select(
+                "entry_no", "organization_number", "issuer_name", "yahoo_ticker", "origin", (F.col("entry_no") == F.col("_last")).alias("used"),
+                F.col("is_equity").isNotNull().alias("listed"), "is_equity", "name_overlap", "other_issuers", "other_tickers",
+                F.coalesce("_years", F.lit(0).cast("long")).alias("statement_years")))
+
+
 def latest_search(search_results: DataFrame) -> DataFrame:
     """Per stripped issuer key, the search with the greatest search_id."""
     return (search_results.groupBy(strip(F.col("organization_number")).alias("org_key"))

@@ -16,6 +16,7 @@ def oracle_queries() -> dict[str, str]:
         "latest_run_scan": ev.LATEST_RUN_SCAN_SQL,
         "classification_metrics": ev.CLASSIFICATION_METRICS_SQL,
         "roc_auc_ovr": ev.ROC_AUC_OVR_SQL,
+        "probability_calibration": ev.PROBABILITY_CALIBRATION_SQL,
         "confusion_matrix": ev.CONFUSION_MATRIX_SQL,
         "seed_summary": ev.SEED_SUMMARY_SQL,
         "reclassification": ev.RECLASSIFICATION_SQL,

@@ -18,6 +18,8 @@ from esgcredit.operators import panel as P
 from esgcredit.operators import profile as Q
 from esgcredit.operators import restatements as R
 from esgcredit.operators import statements as S
+from esgcredit.operators.agencies import second_best_ratings as second_best
+from esgcredit.operators.esg_score import esg_scores as score_issuer_years
 from esgcredit.plans.pipeline import CreditData, validate_modelling_table
 from esgcredit.presets import ESG_FEATURES, FEATURE_SETS
 from esgcredit.session import job_path
@@ -55,6 +57,17 @@ def harmonize_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.harmonize_ratings(CreditData(spark, data_dir).rating_records)
 
 
+def second_best_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each issuer's risk class by its second-best agency, beside that of the latest rating."""
+    return second_best(CreditData(spark, data_dir).rating_records)
+
+
+def esg_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One ESG score from 0 to 100 for every reporting issuer and year, rated or not."""
+    data = CreditData(spark, data_dir).with_stored(job_path(spark, "esg_scores"), "esg_records")
+    return score_issuer_years(data.esg_records)
+
+
 def normalize_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.normalize_dates(CreditData(spark, data_dir).rating_records)
 
@@ -349,6 +362,11 @@ def link_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.link_candidates(t.ticker_map, t.listings)
 
 
+def audit_ticker_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return L.audit_ticker_links(t.ticker_map, t.search_results, t.listings, t.statement_lines)
+
+
 def _write_map(spark: SparkSession, job: str, updated: DataFrame) -> DataFrame:
     path = job_path(spark, job)
     write_json_list(updated.drop("outcome"), f"{path}/ticker_map", ["entry_no"])

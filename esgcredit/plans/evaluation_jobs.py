@@ -35,6 +35,10 @@ def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.roc_curve(_preds(spark, data_dir))
 
 
+def probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return E.probability_calibration(_preds(spark, data_dir))
+
+
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.confusion_matrix(_preds(spark, data_dir))
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from esgcredit.operators import preprocess as Pre
 from esgcredit.operators import sampling as Smp
 from esgcredit.operators import evaluation as E
+from esgcredit.operators.esg_score import esg_scores
 from esgcredit.operators.models import RunModel, TrainingSet, fit_on, fit_run_model
 from esgcredit.plans import experiments as X
 from esgcredit.plans.pipeline import CreditData
@@ -106,14 +107,20 @@ def logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _run(spark: SparkSession, data_dir: str, job: str, model_name: str, seed: int, split_type: str,
-         feature_set: str, params: dict | None = None, treatment: str = "balanced") -> tuple[RunModel, DataFrame]:
+         feature_set: str, params: dict | None = None, treatment: str = "balanced",
+         esg_score: bool = False) -> tuple[RunModel, DataFrame]:
     if split_type.endswith("_split"):
         split_type = split_type[: -len("_split")]
     if model_name not in MODEL_NAMES:
         raise ValueError(f"unknown model: {model_name}")
     table = _materialized_table(spark, data_dir, job)
     key = X.RunKey(seed, split_type, feature_set, model_name)
-    model, _, preds = X.run_once(table, key, params, treatment=treatment)
+    if esg_score:
+        path = job_path(spark, job, "with_esg_score")
+        scores = esg_scores(CreditData(spark, data_dir).with_stored(f"{path}/records", "esg_records").esg_records)
+        table.join(scores.select(*KEY, "esg_score"), KEY, "left").write.parquet(f"{path}/table")
+        table = spark.read.parquet(f"{path}/table")
+    model, _, preds = X.run_once(table, key, params, treatment=treatment, more_features=["esg_score"] if esg_score else [])
     return model, preds
 
 
@@ -135,10 +142,14 @@ def boosted_trees(spark: SparkSession, data_dir: str, seed: int = 42, split_type
 
 
 def predict(spark: SparkSession, data_dir: str, model_name: str = "logistic_regression", seed: int = 42,
-            split_type: str = "stratified", feature_set: str = "esg_financial_enriched") -> DataFrame:
+            split_type: str = "stratified", feature_set: str = "esg_financial_enriched",
+            esg_score: bool = False) -> DataFrame:
     """Test-row predictions of one run, stored in the predictions table
-    (partitioned by run key) and returned from it."""
-    _, preds = _run(spark, data_dir, "predict", model_name, seed, split_type, feature_set)
+    (partitioned by run key) and returned from it.
+
+    ``esg_score`` adds the issuer's ESG score of the year to the features.
+    """
+    _, preds = _run(spark, data_dir, "predict", model_name, seed, split_type, feature_set, esg_score=esg_score)
     run_id = X.RunKey(seed, split_type, feature_set, model_name).run_id("latest")
     path = job_path(spark, "predict", "predictions", f"run_file={run_id}", f"seed={seed}")
     preds.write.mode("overwrite").parquet(path)

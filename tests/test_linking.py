@@ -184,3 +184,24 @@ def test_frequent_tokens_stay_out_of_the_plan(spark):
     assert "shared" not in found._jdf.queryExecution().analyzed().toString()
     assert {(r.organization_number, r.rank, r.symbol, r.overlap) for r in found.collect()} == {
         ("7", 1, "S1", 100), ("7", 2, "S10", 100), ("7", 3, "S13", 100), ("7", 4, "S16", 100), ("7", 5, "S19", 100), ("8", 1, "S4", 100)}
+
+
+def test_audit_ticker_links(spark, tables):
+    base, tmap, searches, listings = tables
+    lines = {(r.ticker, r.period_end.year) for r in read_table(spark, base, "statement_lines").select("ticker", "period_end").distinct().collect()}
+    t = D.Tables(spark, base)
+    first = L.apply_exchange_suggestions(t.ticker_map, t.search_results)
+    second = {r.entry_no: r for r in L.apply_ticker_shortlist(first.drop("outcome"), t.search_results).collect()}
+    by_exchange = {r.entry_no for r in first.where("outcome = 'updated'").collect()}
+    links = {n: (B.strip(r.organization_number), B.strip(r.yahoo_ticker), r.issuer_name) for n, r in second.items()
+             if not blank(r.organization_number) and not blank(r.yahoo_ticker)}
+    want = {}
+    for n, (org, ticker, name) in links.items():
+        own = [x for x in listings if B.strip(x["symbol"]) == ticker]
+        origin = "exchange" if n in by_exchange else "shortlist" if second[n].outcome == "updated" else "map"
+        want[n] = (org, name, ticker, origin, n == max(k for k, x in links.items() if x[0] == org), bool(own),
+                   any((B.strip(x["quote_type"]) or "").upper() in ("", "EQUITY") for x in own) if own else None,
+                   max(overlap(name, x["shortname"]) for x in own) if own else None,
+                   len({x[0] for x in links.values() if x[1] == ticker}) - 1, len({x[1] for x in links.values() if x[0] == org}) - 1,
+                   sum(1 for key, _ in lines if key == ticker))
+    assert {r[0]: tuple(r)[1:] for r in D.audit_ticker_links(spark, base).collect()} == want

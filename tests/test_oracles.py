@@ -19,6 +19,7 @@ JOBS = {
     "latest_run_scan": evaluation_jobs.latest_run_scan,
     "classification_metrics": evaluation_jobs.classification_metrics,
     "roc_auc_ovr": evaluation_jobs.roc_auc_ovr,
+    "probability_calibration": evaluation_jobs.probability_calibration,
     "confusion_matrix": evaluation_jobs.confusion_matrix,
     "seed_summary": evaluation_jobs.seed_summary,
     "reclassification": evaluation_jobs.reclassification,
