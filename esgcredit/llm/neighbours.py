@@ -11,12 +11,16 @@ from pyspark.sql import functions as F
 
 from esgcredit.llm.store import stored, table
 
-TREES = 24
-BITS = 48
+#: Many trees with short strings: their union finds more neighbours than few trees
+#: compared deeper.  A string tells as many vectors apart as a block has.
+TREES = 200
+BITS = 16
 #: Vectors and queries that one block compares, on average at most.
 BLOCK, QUERIES = 8192, 4096
-#: Part of a block's vectors whose exact distance is computed for a query, at least.
-SHARE = 0.65
+#: Part of a block's vectors whose exact distance is computed for a query, and their number, at least.
+SHARE, FEWEST = 0.35, 500
+#: Queries that are looked up in all trees together.
+LOOKUPS = 256
 
 
 class PrefixForest:
@@ -46,6 +50,10 @@ class PrefixForest:
         Starts from the longest match in any tree and shortens the prefix in all
         trees together until enough vectors share it in some tree.
         """
+        for start in range(0, len(queries), LOOKUPS):
+            yield from self._lookup(queries[start:start + LOOKUPS], least)
+
+    def _lookup(self, queries: np.ndarray, least: int) -> Iterator[np.ndarray]:
         strings = self._strings(queries)
         # Range of each tree's array that shares a prefix of each length with each query.
         low, high = (np.empty((self.bits + 1, *strings.shape), np.int64) for _ in range(2))
@@ -102,7 +110,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, shar
         if asks.any() and not asks.all():
             have, have_ids = matrix[~asks], ids[~asks]
             forest = PrefixForest(have)
-            for query, own, near in zip(matrix[asks], ids[asks], forest.candidates(matrix[asks], max(k + 1, int(share * len(have))))):
+            for query, own, near in zip(matrix[asks], ids[asks], forest.candidates(matrix[asks], max(k + 1, FEWEST, int(share * len(have))))):
                 near = near[have_ids[near] != own]
                 distance = np.sqrt(((have[near] - query) ** 2).sum(1))
                 best = np.lexsort((have_ids[near], distance))[:k]
