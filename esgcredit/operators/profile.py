@@ -91,7 +91,9 @@ def dataset_profile(table: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS
     missing = [c for c in required if c not in table.columns]
     # One pass: rows per issuer-year key (partially aggregated), then the
     # shape, duplicates and years over the keys.
-    keys = table.groupBy("organization_number", "period_year").agg(F.count(F.lit(1)).alias("n"))
+    # A table without a key column is described all the same.
+    key = [F.col(c) if c in table.columns else F.lit(None).cast(t).alias(c) for c, t in (("organization_number", "string"), ("period_year", "int"))]
+    keys = table.select(*key).groupBy("organization_number", "period_year").agg(F.count(F.lit(1)).alias("n"))
     base = keys.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_rows"),
                     F.min("period_year").alias("min_year"), F.max("period_year").alias("max_year"),
                     F.sort_array(F.collect_set("period_year")).alias("years"),

@@ -145,3 +145,50 @@ def test_rating_history(spark, data):
     got = Counter(tuple(r) for r in D.rating_history(spark, base).collect())
     assert got == want
     assert sum(want.values()) > 0
+
+
+def _best_esg(esg, rating):
+    rated, best = {h["organization_number"] for h in B.harmonized(rating)}, {}
+    for f, p, i, ts, rec in esg:
+        org = B.issuer(rec)
+        if org in rated:
+            date = B.order_date(B.first_truthy(rec, ("To", "to", "From", "from")))
+            filled = sum(bool(B.strip(B.text(rec.get(k)))) for k in B.FEATURES)
+            best[org] = max(best.get(org, ()), (filled, date is not None, str(date), B.arrival((f, p, i, ts)), date))
+    return best
+
+
+def test_best_esg_record(spark, data):
+    base, rating, esg = data
+    want = {org: (at[1], at[2], at[3], filled, date) for org, (filled, _, _, at, date) in _best_esg(esg, rating).items()}
+    assert {r[0]: tuple(r)[1:] for r in D.best_esg_record(spark, base).collect()} == want
+
+
+def test_curated_per_issuer(spark, data):
+    base, rating, esg = data
+    winners = {(org, at) for org, (_, _, _, at, _) in _best_esg(esg, rating).items()}
+    want = {row["OrganizationNumber"]: (row["Name"], row["To"], row["siI_RatingNormalized"], row["Revenue"])
+            for row in B.curated(esg, rating, keep_arrival=True) if (row["OrganizationNumber"], row["_arrival"]) in winners}
+    rows = D.curate_rated_esg_per_issuer(spark, base).collect()
+    assert len(rows) == len(want)
+    assert {r.OrganizationNumber: (r.Name, r.To, r.siI_RatingNormalized, r.Revenue) for r in rows} == want
+
+
+def test_gate_positions_and_examples(spark, data):
+    base, rating, esg = data
+    rows = sorted(B.curated(esg, rating, keep_arrival=True), key=lambda r: r["_arrival"])
+    want = {k: (r["OrganizationNumber"], r["To"], B.gate(r)) for k, r in enumerate(rows) if B.strip(r["siI_RatingNormalized"])}
+    got = {r.ord: r for r in D.required_field_gate(spark, base).collect()}
+    assert {k: r.passed for k, r in got.items()} == {k: not missing for k, (_, _, missing) in want.items()}
+    assert Counter((r.OrganizationNumber, r.To, *r.missing) for r in got.values()) == Counter((o, t, *m) for o, t, m in want.values())
+    failing = sorted((o, t or "", k) for k, (o, t, m) in want.items() if m)[:20]
+    assert [(r.rank, r.OrganizationNumber, r.To or "") for r in D.reject_examples(spark, base).orderBy("rank").collect()] == [
+        (n, o, t) for n, (o, t, _) in enumerate(failing, start=1)]
+
+
+def test_duplicate_keys(spark, data):
+    base, rating, esg = data
+    keys = Counter((r["OrganizationNumber"], B.year_of([r["To"], r["From"]])) for r in B.curated(esg, rating)
+                   if not B.gate(r) and B.whole(r["siI_RatingNormalized"]) in B.CLASS)
+    want = {(o, y, f"{o}-{y}", n - 1) for (o, y), n in keys.items() if n > 1}
+    assert {tuple(r) for r in D.duplicate_keys(spark, base).collect()} == want

@@ -59,3 +59,14 @@ def test_enrichment_coverage(spark, built):
 def test_enrichment_coverage_without_ratio_columns(spark):
     table = spark.createDataFrame([("a", 2024)], "organization_number string, period_year int")
     assert Q.enrichment_coverage(table).count() == 0
+
+
+def test_profile_without_key_columns(spark):
+    profile = Q.dataset_profile(spark.createDataFrame([(2020, "x"), (2021, None)], "period_year int, risk_class_3 string")).first()
+    assert (profile.n_rows, profile.missing_required, profile.years) == (2, ["organization_number"], [2020, 2021])
+
+
+def test_feature_set_missingness(spark):
+    table = spark.createDataFrame([(1.0, None, 1), (float("nan"), None, 1), (2.0, 5.0, None), (3.0, None, 0)], "a double, b double, c int")
+    found = {r.feature_set: tuple(r)[1:] for r in Q.feature_set_missingness(table, {"x": ["a", "b", "gone"], "y": ["c"], "z": ["gone"]}).collect()}
+    assert found == {"x": (0.5, 0.25, 0.75), "y": (0.75, 0.75, 0.75), "z": (0.0, 0.0, 0.0)}
