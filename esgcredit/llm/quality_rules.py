@@ -16,8 +16,8 @@ from esgcredit.llm.store import stored, table
 BLANKS = r"\x20\x09-\x0D"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
-#: Documents that the order of the rules is measured on, on average at most.
-SAMPLE = 2000
+#: Documents that the order of the rules is measured on, on average at most, and how often each is judged.
+SAMPLE, REPEATS = 2000, 5
 
 
 def words(text: Column) -> Column:
@@ -60,7 +60,8 @@ def repeated_words(found: Column) -> Column:
 
 def standard_rules(text: Column, blanks: Column | None = None, symbols: Column | None = None,
                    repeated_lines: Column | None = None) -> dict[str, Column]:
-    """Conditions that mark a text as unfit: too many symbols, capitals, repeated lines, digits, or odd words.
+    """Conditions that mark a text as unfit: too many symbols, capitals, digits, repeated lines, bullet
+    points or cut-off lines, hardly any letters, or odd words.
 
     A caller that has the numbers of blanks, symbols or repeated lines passes them, so that they aren't counted again.
     """
@@ -75,24 +76,40 @@ def standard_rules(text: Column, blanks: Column | None = None, symbols: Column |
         "digits": character_count(text, "0-9") > 0.25 * size,
         "repeated_lines": repeated_lines > 0.4 * lines,
         "unbroken": size > 40 * (1 + blanks),
+        "bullets": (lines > 1) & (F.regexp_count(text, F.lit(r"(?m)^[\x20\t]*[-*\u2022]")) > 0.9 * lines),
+        "cut_lines": F.regexp_count(text, F.lit(r"(?m)(\.\.\.|\u2026)[\x20\t]*$")) > 0.3 * lines,
+        "few_letters": character_count(text, r"\p{L}\p{M}") < 0.4 * (size - blanks),
     }
 
 
 def order_rules(docs: DataFrame, rules: dict[str, Column], sample: int = SAMPLE, prepare=lambda few: few) -> list[str]:
     """Names of the rules by rejected documents per second, highest first, as measured on a sample.
 
-    ``prepare`` adds the columns that the rules need to the sampled documents.
+    Each rule judges the sampled documents many times in one job, and the time of a job
+    that only reads them as often is taken off, so start-up doesn't count.  ``prepare``
+    adds the columns that the rules need.  The order never changes which texts pass.
     """
+    parts = 1 << 20
     share = min(1.0, sample / max(1, docs.count()))
-    few = stored(prepare(docs.sample(share, seed=3)), "sample")
-    value = {}
-    for name, rule in rules.items():
+    chosen = docs.where(F.pmod(F.xxhash64(*docs.columns), F.lit(parts)) < round(share * parts))
+    few = stored(prepare(chosen), "sample")
+    often = few.withColumn("__time", F.explode(F.sequence(F.lit(1), F.lit(REPEATS))))
+
+    def measure(rule: Column) -> tuple[int, float]:
         seconds = []
         for _ in range(2):  # the first run also compiles
             began = time.perf_counter()
-            rejected = few.agg(F.count_if(rule)).first()[0]
+            rejected = often.agg(F.count_if(rule)).first()[0]
             seconds.append(time.perf_counter() - began)
-        value[name] = rejected / min(seconds)
+        return rejected, min(seconds)
+
+    _, reading = measure(F.length("text") < 0)
+    value = {}
+    for name, rule in rules.items():
+        rejected, seconds = measure(rule)
+        # A thousandth of a second stands for differences that are too small to measure; half a
+        # document lets cheap rules go first among those that reject nothing.
+        value[name] = (rejected / REPEATS + 0.5) / max(seconds - reading, 0.001)
     return sorted(rules, key=lambda name: -value[name])
 
 
