@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from esgcredit.llm.secret_scan import _let as let
 from esgcredit.llm.store import stored, table
 
 #: Slots are numbered within this many parts of each shard, so that no task holds a whole shard.
@@ -22,10 +23,16 @@ def jump_hash(key: Column, shards: int) -> Column:
     def step(at: Column, _: Column) -> Column:
         draw = (F.shiftrightunsigned(F.xxhash64(key, at), 11) + F.lit(1)) / F.lit(float(2**53))
         there = F.floor((at + 1) / draw)
-        return F.when(there < shards, there.cast("int")).otherwise(at)
-
-    # A jump goes up by at least one, so as many steps as there are shards always reach the last.
-    return F.aggregate(F.sequence(F.lit(1), F.lit(shards)), F.lit(0), step)
+        # A key that has ended is kept as a negative number and draws no more.
+        return F.when(at < 0, at).when(there < shards, there.cast("int")).otherwise(-at - 1)
+
+    # Keys jump about log(shards) times, so few need more than the first steps.  A jump goes up
+    # by at least one, so as many steps as there are shards always reach the end.
+    steps = min(shards, 4 + 3 * shards.bit_length())
+    ended = F.aggregate(F.sequence(F.lit(1), F.lit(steps)), F.lit(0), step)
+    if steps < shards:
+        ended = let(ended, lambda at: F.when(at < 0, at).otherwise(F.aggregate(F.sequence(F.lit(1), F.lit(shards)), at, step)))
+    return -ended - 1
 
 
 def assign_shards(rows: DataFrame, shards: int, key_col: str = "doc_id", parts: int = PARTS) -> DataFrame:
