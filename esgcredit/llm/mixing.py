@@ -66,11 +66,12 @@ def _last(holds: Callable[[list[float]], list[bool]]) -> float:
 
 
 def mix_sources(docs: DataFrame, entropy: float = 0.9, max_passes: float = 4.0, budget: int | None = None,
-                source_col: str = "source", text_col: str = "text") -> DataFrame:
+                source_col: str = "source", text_col: str = "text", tokens_col: str | None = None) -> DataFrame:
     """Repeat documents until the sources' shares of all tokens are flatter.
 
-    Adds ``pass``, from 1, to the columns of ``docs``.  Tokens are estimated as a
-    quarter of a text's bytes plus one.  ``budget`` is the number of tokens of the
+    Adds ``pass``, from 1, to the columns of ``docs``.  ``tokens_col`` names a column
+    with token counts; without it, or where it is null, a text's tokens are estimated as
+    a quarter of its bytes plus one.  ``budget`` is the number of tokens of the
     mixture; by default it is the least that holds every document at least once.
     With a smaller one, larger sources lose documents.
 
@@ -79,8 +80,9 @@ def mix_sources(docs: DataFrame, entropy: float = 0.9, max_passes: float = 4.0,
     in part.  Rows without a source are a source of their own.  Null texts count as
     empty, and repeated rows are taken alike.
     """
+    counted = [F.greatest(F.col(tokens_col).cast("long"), F.lit(1))] if tokens_col else []
     rows = docs.select("*", F.coalesce(F.concat(F.lit("="), F.col(source_col)), F.lit("")).alias("__source"),
-                       F.ceil(F.coalesce(F.octet_length(text_col), F.lit(0)) / 4 + 1).alias("__tokens"),
+                       F.coalesce(*counted, F.ceil(F.coalesce(F.octet_length(text_col), F.lit(0)) / 4 + 1)).alias("__tokens"),
                        F.xxhash64(*docs.columns).alias("__hash"))
     rows = rows.withColumn("__block", F.pmod("__hash", F.lit(BLOCKS)).cast("int"))
     blocks = stored(rows.groupBy("__source", "__block").agg(F.sum("__tokens").alias("size")), "blocks")
