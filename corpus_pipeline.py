@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from esgcredit.llm import mixing, near_duplicates, packing, secret_scan, toxicity
-from esgcredit.llm.store import stored, table, tokenizer_file
+from esgcredit.llm.store import stored, table, temporary_tables, tokenizer_file
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -47,8 +47,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``."""
-    docs = table(spark, data_dir, "documents")
+    """Apply all stages to ``documents``.
+
+    What a stage read or wrote on its way is removed once its result is written.
+    """
+    docs, last = table(spark, data_dir, "documents"), []
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, data_dir), name)
+        with temporary_tables(spark) as made:
+            docs = stored(stage(spark, docs, data_dir), name)
+            result = made.pop()
+            made += last
+            last = [result]
     return docs
