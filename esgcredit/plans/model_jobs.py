@@ -14,6 +14,7 @@ from esgcredit.operators import preprocess as Pre
 from esgcredit.operators import sampling as Smp
 from esgcredit.operators import evaluation as E
 from esgcredit.operators.esg_score import esg_scores
+from esgcredit.operators.explanations import forest_contributions, forest_nodes
 from esgcredit.operators.models import RunModel, TrainingSet, fit_on, fit_run_model
 from esgcredit.plans import experiments as X
 from esgcredit.plans.pipeline import CreditData
@@ -134,6 +135,39 @@ def random_forest(spark: SparkSession, data_dir: str, seed: int = 42, split_type
     return preds.select(*PRED_COLUMNS)
 
 
+def explain_predictions(spark: SparkSession, data_dir: str, seed: int = 42, split_type: str = "stratified",
+                        feature_set: str = "esg_financial_enriched", params: dict | None = None) -> DataFrame:
+    """How much each feature raised or lowered the probability that ``random_forest``
+    gives to a test row's predicted class.
+
+    ``base`` is the probability without knowing any feature; with the row's
+    contributions added it is ``probability``.
+    """
+    path, features = job_path(spark, "explain_predictions"), list(FEATURE_SETS[feature_set])
+    key = X.RunKey(seed, split_type.removesuffix("_split"), feature_set, "random_forest")
+    table = _materialized_table(spark, data_dir, "explain_predictions")
+    split = X.split_table(X.with_row_index(table), key.split_type, seed)
+    model, _, _ = X.run_once(table, key, {"random_forest": params} if params else None, split)
+    values = F.array(*[F.col(f).cast("double") for f in features])
+    test = model.prep.stages[0].transform(split.where("is_test").withColumn("values", values)).withColumn("filled", values)
+    probability = F.coalesce(*[F.when(F.col("predicted_label") == c, F.col(p)) for c, p in PROB_COLUMNS.items()])
+    number = F.array_position(F.array(*[F.lit(c) for c in model.labels]), F.col("predicted_label")) - 1
+    model.score(test, [*KEY, "values", "filled"]).select(
+        *KEY, "values", "filled", "predicted_label", probability.alias("probability"), number.cast("int").alias("class_number")
+    ).write.parquet(f"{path}/scored")
+    rows = spark.read.parquet(f"{path}/scored")
+    if model.classifiers:
+        forest = model.classifiers[0]
+        nodes = forest_nodes(spark, forest, f"{path}/forest")
+        rows = rows.join(forest_contributions(rows, nodes, KEY, len(features), forest.getNumTrees), KEY)
+    else:  # a single class: nothing to explain
+        rows = rows.withColumn("base", F.col("probability")).withColumn("contributions", F.array_repeat(F.lit(0.0), len(features)))
+    names = F.array(*[F.lit(f) for f in features])
+    each = F.inline(F.arrays_zip(names.alias("feature"), F.col("values").alias("value"), F.col("contributions").alias("contribution")))
+    return rows.select(*KEY, "predicted_label", "probability", "base", each).select(
+        *KEY, "feature", "predicted_label", "probability", "base", "value", "contribution")
+
+
 def boosted_trees(spark: SparkSession, data_dir: str, seed: int = 42, split_type: str = "stratified",
                   feature_set: str = "esg_financial_enriched", params: dict | None = None) -> DataFrame:
     _, preds = _run(spark, data_dir, "boosted_trees", "xgboost", seed, split_type, feature_set,
