@@ -67,6 +67,17 @@ def grouped_split(table: DataFrame, seed: int = 42, test_size: float = 0.2,
     return table.select(*key).join(marked, group).select(*key, F.lit(seed).alias("seed"), "is_test")
 
 
+def grouped_folds(table: DataFrame, seed: int = 42, folds: int = 5, test_size: float = 0.2,
+                  group: str = "organization_number", key=KEY) -> DataFrame:
+    """``grouped_split`` with the other groups dealt into folds: key, is_test and
+    fold (from 0, null for test rows).  Folds differ by at most one group."""
+    held_out = grouped_split(table, seed, test_size, group, key).select(*key, "is_test")
+    groups = held_out.where("not is_test").select(group).distinct() \
+        .withColumn("_h", row_hash(seed, group)).withColumn("_all", F.lit(1))
+    dealt = group_positions(groups, ["_all"], "_h", "_pos").select(group, (F.col("_pos") % folds).cast("int").alias("fold"))
+    return held_out.join(dealt, group, "left").select(*key, "is_test", "fold")
+
+
 def split(table: DataFrame, split_type: str, seed: int = 42, test_size: float = 0.2) -> DataFrame:
     if split_type == "stratified":
         return stratified_split(table, seed, test_size)

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 import pytest
 
 import brute_force as B
+from esgcredit.operators import sampling
 from esgcredit.plans import studies
 from esgcredit.plans.pipeline import CreditData
 from esgcredit.presets import PROB_COLUMNS, RISK_CLASS_BY_STEP, RISK_CLASSES
@@ -76,6 +77,31 @@ def test_treatments_share_their_test_rows(spark, sf01):
     assert rows["naive_bayes", "none"][4:] == rows["naive_bayes", "balanced"][4:]
 
 
+def test_folds_keep_issuers_whole(spark):
+    table = spark.createDataFrame([(f"issuer {i}", 2020 + y) for i in range(43) for y in range(1 + i % 3)], "organization_number string, period_year int")
+    held_out = {r[:2] for r in sampling.grouped_split(table, 7).where("is_test").select("organization_number", "period_year").collect()}
+    rows, fold_of = sampling.grouped_folds(table, 7, 5).collect(), defaultdict(set)
+    assert len(rows) == table.count() and {r[:2] for r in rows if r.is_test} == held_out
+    for r in rows:
+        fold_of[r.organization_number].add(r.fold)
+        assert (r.fold is None) == r.is_test
+    assert all(len(folds) == 1 for folds in fold_of.values())
+    sizes = Counter(f for folds in fold_of.values() for f in folds if f is not None)
+    assert sorted(sizes) == [0, 1, 2, 3, 4] and max(sizes.values()) - min(sizes.values()) <= 1
+
+
+def test_tuning_chooses_the_best_setting_of_each_model(spark, sf01):
+    small = {"n_estimators": 3}
+    rows = studies.tune_models(spark, sf01, folds=2, params={"random_forest": small, "xgboost": small}).collect()
+    assert {(r.model_name, r.setting) for r in rows} == {c[:2] for c in studies.CANDIDATES} and len(rows) == 10
+    assert {r.validation_rows + r.test_rows for r in rows} == {CreditData(spark, sf01).modelling_table.count()}
+    for model in {r.model_name for r in rows}:
+        own = [r for r in rows if r.model_name == model]
+        chosen, = [r for r in own if r.chosen]
+        assert chosen.f1_macro_mean == pytest.approx(max(r.f1_macro_mean for r in own), abs=1e-9)
+        assert all((r.test_f1_macro is not None) == r.chosen for r in own)
+
+
 @pytest.mark.parametrize("folder", ["sf01", "odd_dir"])
 def test_unrated_issuers_are_scored(spark, request, folder):
     path = request.getfixturevalue(folder)
